@@ -30,3 +30,12 @@ def cut_lineage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stream_source_path(path: str) -> str:
+    """Path a file stream can read: folders as they are; a single file as a glob matching
+    exactly that file (the file source needs a folder or a pattern)."""
+    path = path.rstrip("/")
+    if path.endswith(".parquet") or path.endswith(".json"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
