@@ -4,6 +4,7 @@ columns, splits and summary statistics."""
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import physics as P
+from ..functions.text import route_key
 from ..functions.timefn import floor_ts, temporal_columns
 from ..operators import enrich, filters, stats
 from ..operators.keys import current_rows, latest_by, parse_coordinate
@@ -146,14 +147,6 @@ def drop_leakage(spark: SparkSession, root: str) -> DataFrame:
     return filters.drop_leakage(training_projection(spark, root))
 
 
-def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    """Metrics of the stand-in rule 'temperature below -40 C forms contrails' against the label."""
-    r = feature_rows(spark, root).select(
-        F.when(F.col("temperature_c") < -40, 1).otherwise(0).alias("prediction"),
-        P.contrail_label(F.col("prob_contrails_percent")).alias("label"))
-    return stats.classification_report(r)
-
-
 def class_prior(spark: SparkSession, root: str, cutoff_s: int = TRAIN_CUTOFF_S) -> DataFrame:
     train = current_feature_rows(spark, root).where(F.col("current_flight_time") < cutoff_s)
     return train.agg(F.count(F.lit(1)).alias("n_train"),
@@ -190,3 +183,21 @@ def recent_keys_lookup(spark: SparkSession, root: str, now_s: int = NOW_S, minut
     """Current rows (as known at now) of the keys whose flight time lies in the last minutes."""
     rows = feature_rows(spark, root).where(F.col("written_at") <= F.timestamp_seconds(F.lit(now_s)))
     return current_rows(filters.recent(rows, now_s, minutes))
+
+
+def validated_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Prediction requests with their route normalised: allowed when its route key (lower
+    case, no white space at the ends or next to a dash) equals that of an allowed route, and
+    then spelled as the allowlist spells it; otherwise the request text unchanged."""
+    req = read_table(spark, root, "route_requests")
+    allow = enrich.bounded_broadcast(read_table(spark, root, "route_allowlist")
+                                     .groupBy(route_key(F.col("route")).alias("_rk"))
+                                     .agg(F.min("route").alias("_allowed")))
+    j = req.join(allow, route_key(F.col("route")) == F.col("_rk"), "left")
+    return j.select(*[c for c in req.columns if c != "route"],
+                    F.coalesce(F.col("_allowed"), F.col("route")).alias("route"),
+                    F.col("_allowed").isNotNull().alias("allowed"))
+
+
+def route_request_validation(spark: SparkSession, root: str) -> DataFrame:
+    return validated_requests(spark, root).select("request_id", "route", "allowed")

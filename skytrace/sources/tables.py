@@ -1,5 +1,6 @@
 """Reading the input tables of a data folder and the shared work folder of a session."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``; jobs keep their tables,
-    checkpoints and lineage cuts there. Raises when the session names none."""
+    checkpoints and lineage cuts there.
+
+    A session that names none gets a fresh private folder only when it runs in local mode
+    (one machine, so a local folder is shared by all its tasks); on a cluster this raises."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        d = tempfile.mkdtemp(prefix="skytrace-shared-")
+        spark.conf.set("spark.checkpoint.dir", d)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
