@@ -9,4 +9,12 @@ Sub-packages:
   streaming  - Structured Streaming forms of the jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+# Ship the package's code with the Python functions it hands to executors (vectorised UDFs,
+# stateful stream functions), so workers need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
