@@ -16,7 +16,7 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 def correlation_pairs(df: DataFrame, cols, min_abs: float = 0.7) -> DataFrame:
     """Pearson r of every column pair a < b over rows where both are non-null, kept when
     |r| >= min_abs. One aggregate pass computes all pairs; the result is one short row per
-    pair, so the driver only builds the (tiny) long form."""
+    pair, so Spark's driver only builds the (tiny) long form."""
     cols = sorted(cols)
     pairs = list(combinations(cols, 2))
     aggs = [F.corr(a, b).alias(f"{i}") for i, (a, b) in enumerate(pairs)]
