@@ -162,3 +162,17 @@ def test_force_positive_labels_laws(spark):
     forced_times = {r.current_flight_time for r in out if r.contrail_formation == 1 and r.original == 0}
     assert all(r.contrail_formation == 1 for r in out if r.current_flight_time in forced_times)
     assert 0 < len(forced_times) <= round(0.05 * 300)
+
+
+def test_double_text_is_the_shortest_round_trip_text(spark):
+    import struct
+    rnd = random.Random(1)
+    vals = [12.0, 0.1, 9.49e-05, 1e16, 123456789.123, 45.1234567, 1e-4, 0.00012, 2.0000000000000004, 1e7,
+            0.30000000000000004, 100.0, 43.6, -7.25, 1.7976931348623157e308, 9.999999999999999e15, -0.5]
+    vals += [rnd.uniform(-180, 180) for _ in range(500)]
+    vals += [struct.unpack("d", struct.pack("Q", rnd.getrandbits(63)))[0] for _ in range(500)]
+    vals = [v for v in vals if v == v and abs(v) != float("inf") and abs(v) >= 1e-300]
+    from skytrace.functions.text import double_text
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    bad = [(r.x, r.t) for r in df.select("x", double_text(F.col("x")).alias("t")).collect() if r.t != repr(r.x)]
+    assert not bad, bad[:5]
