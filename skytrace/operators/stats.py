@@ -14,17 +14,24 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 
 
 def correlation_pairs(df: DataFrame, cols, min_abs: float = 0.7) -> DataFrame:
-    """Pearson r of every column pair a < b over rows where both are non-null, kept when
-    |r| >= min_abs. One aggregate pass computes all pairs; the result is one short row per
-    pair, so Spark's driver only builds the (tiny) long form."""
+    """Pearson r of every column pair a < b (code-point order) over rows where both are
+    non-null, kept when |r| >= min_abs.
+
+    Each row emits one (pair, a, b) entry per pair through a single higher-order transform
+    over a constant pair list, and one small grouped corr() follows; partial aggregation
+    leaves at most one row per pair and task to shuffle, and the plan stays small however
+    many columns there are."""
     cols = sorted(cols)
-    pairs = list(combinations(cols, 2))
-    aggs = [F.corr(a, b).alias(f"{i}") for i, (a, b) in enumerate(pairs)]
-    wide = df.agg(*aggs)
-    stack = F.explode(F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                         F.col(f"{i}").alias("r")) for i, (a, b) in enumerate(pairs)]))
-    return (wide.select(stack.alias("p")).select("p.*")
-            .where(F.col("r").isNotNull() & ~F.isnan("r") & (F.abs("r") >= min_abs)))
+    pairs = list(combinations(range(len(cols)), 2))
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    plist = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
+    entries = F.transform(plist, lambda p: F.struct(p["i"].alias("i"), p["j"].alias("j"),
+                                                     values[p["i"]].alias("a"), values[p["j"]].alias("b")))
+    long = df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    r = long.groupBy("i", "j").agg(F.corr("a", "b").alias("r"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return (r.where(F.col("r").isNotNull() & ~F.isnan("r") & (F.abs("r") >= min_abs))
+            .select(names[F.col("i")].alias("column_a"), names[F.col("j")].alias("column_b"), "r"))
 
 
 def ratio(num, den):
