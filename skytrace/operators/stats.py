@@ -3,7 +3,7 @@ fingerprints. All are single aggregate passes with map-side combine."""
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -18,7 +18,7 @@ def correlation_pairs(df: DataFrame, cols, min_abs: float = 0.7) -> DataFrame:
     non-null, kept when |r| >= min_abs.
 
     Each row emits one (pair, a, b) entry per pair through a single higher-order transform
-    over a constant pair list, and one small grouped corr() follows; partial aggregation
+    over a constant pair list, and one small grouped aggregate follows; partial aggregation
     leaves at most one row per pair and task to shuffle, and the plan stays small however
     many columns there are."""
     cols = sorted(cols)
@@ -28,7 +28,9 @@ def correlation_pairs(df: DataFrame, cols, min_abs: float = 0.7) -> DataFrame:
     entries = F.transform(plist, lambda p: F.struct(p["i"].alias("i"), p["j"].alias("j"),
                                                      values[p["i"]].alias("a"), values[p["j"]].alias("b")))
     long = df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    r = long.groupBy("i", "j").agg(F.corr("a", "b").alias("r"))
+    # covariance over the product of deviations; a constant side (deviation 0) gives null
+    r = long.groupBy("i", "j").agg(F.try_divide(F.covar_samp("a", "b"),
+                                                F.stddev_samp("a") * F.stddev_samp("b")).alias("r"))
     names = F.array(*[F.lit(c) for c in cols])
     return (r.where(F.col("r").isNotNull() & ~F.isnan("r") & (F.abs("r") >= min_abs))
             .select(names[F.col("i")].alias("column_a"), names[F.col("j")].alias("column_b"), "r"))

@@ -4,7 +4,6 @@ import math
 import random
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from skytrace.functions import geo as G
