@@ -1,0 +1,31 @@
+"""Connected components of a graph held as a table of links."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skytrace.sources.tables import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (columns a, b), component being the
+    smallest node reachable.
+
+    Each pass hangs every node's neighbours on the smallest of them, first the larger
+    neighbours, then the smaller ones, until nothing changes; the number of passes grows with
+    the logarithm of the graph's size. No node's neighbours are ever gathered in one row."""
+    spark = links.sparkSession
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = cut_lineage(spark, edges, "links")
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")).select("e.*")
+        edges = cut_lineage(spark, small.where("a <> b").distinct(), "links")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
