@@ -14,6 +14,8 @@ from skytrace.llm.ngrams import ngram_buckets
 
 SIZES = range(4, 5)
 BITS = 16
+#: How many n-grams of trusted text it takes to outweigh the corpus's shares.
+PRIOR = 1_000_000
 SPACES = " \t\n\v\f\r"
 _ODD = np.random.default_rng(5).integers(1 << 62, size=5, dtype=np.uint64) | np.uint64(1)
 
@@ -85,10 +87,12 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
         yield pd.DataFrame({"bucket": used, "corpus": sums[0][used], "trusted": sums[1][used]})
 
     counts = rows.select("text", "trusted").mapInPandas(count, "bucket long, corpus long, trusted long").groupBy("bucket").agg(F.sum("corpus"), F.sum("trusted")).toPandas().to_numpy("int64")
-    both = np.ones((2, 1 << BITS))  # one of each is added, so unseen n-grams have a share too
-    both[:, counts[:, 0]] += counts[:, 1:].T
-    corpus, good = np.log(both / both.sum(1, keepdims=True))
-    return TargetRatio((good - corpus).astype(np.float32))
+    sums = np.ones((2, 1 << BITS))  # one of each is added, so that every bucket has a share
+    sums[:, counts[:, 0]] += counts[:, 1:].T
+    corpus = sums[0] / sums[0].sum()
+    # trusted text starts from the corpus's own shares, so few trusted documents judge mildly
+    good = (sums[1] - 1 + PRIOR * corpus) / (sums[1].sum() - len(corpus) + PRIOR)
+    return TargetRatio(np.log(good / corpus).astype(np.float32))
 
 
 def ratio_score(model: TargetRatio) -> Callable[[Column | str], Column]:
