@@ -109,25 +109,49 @@ def repeated_windows(passages: list[bytes], doc: np.ndarray, start: np.ndarray)
     lead = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     later = (of != of[lead]) | (byte != byte[lead])
     of, byte = of[later], byte[later]
+    if not len(of):
+        return
     order = np.lexsort((byte, of))
     of, byte = of[order], byte[order]
-    cut = np.flatnonzero(np.r_[True, (np.diff(of) != 0) | (np.diff(byte) > WINDOW)]) if len(of) else np.zeros(0, int)
+    cut = np.flatnonzero(np.r_[True, (np.diff(of) != 0) | (np.diff(byte) > WINDOW)])
     for a, b in zip(cut, np.r_[cut[1:], len(of)], strict=True):
         yield int(of[a]), int(byte[a]), int(byte[b - 1]) + WINDOW
 
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated runs in passages sorted by core, several cores to a suffix array."""
+def _shared(group: np.ndarray, sides: list[bytes]) -> np.ndarray:
+    """How many first bytes of each string another one of its group has too."""
+    width = -(-REACH // 8) * 8
+    rows = np.frombuffer(b"".join(x.ljust(width, b"\0") for x in sides), np.uint8).reshape(-1, width)
+    order = np.lexsort((*rows.view(">u8").T[::-1], group))
+    rows, group = rows[order], group[order]
+    differs = np.concatenate([rows[1:] != rows[:-1], np.ones((len(rows) - 1, 1), bool)], 1)
+    same = np.where(group[1:] == group[:-1], differs.argmax(1), 0)
+    out = np.zeros(len(rows), np.int64)
+    out[order] = np.maximum(np.r_[0, same], np.r_[same, 0])
+    return np.minimum(out, [len(x) for x in sides])
 
-    def runs(rows: pd.DataFrame) -> pd.DataFrame:
-        found = repeated_windows(rows["passage"].tolist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy())
-        return pd.DataFrame([*found], columns=["doc_id", "start", "end"])
 
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Repeated runs in passages sorted by core.
+
+    A passage is first trimmed to what another one around the same core may share. Equal ones
+    are then one text, and suffix arrays compare the different ones, several cores at a time."""
     for rows in whole_groups(batches, ["core"]):
-        size = rows["passage"].str.len().groupby(run_numbers(rows, ["core"])).transform("sum")
-        block = (size.where(~rows.duplicated("core"), 0).cumsum() // BLOCK).to_numpy()
-        for _, part in rows.groupby(block):
-            yield runs(part)
+        group, texts, before = run_numbers(rows, ["core"]), rows["passage"].tolist(), rows["before"].tolist()
+        left = _shared(group, [x[:b][::-1] for x, b in zip(texts, before, strict=True)])
+        right = _shared(group, [x[b + CORE :] for x, b in zip(texts, before, strict=True)])
+        cut = [x[b - l : b + CORE + r] for x, b, l, r in zip(texts, before, left, right, strict=True)]
+        rows = pd.DataFrame({"group": group, "doc_id": rows["doc_id"], "start": rows["start"] + rows["before"] - left, "passage": cut})
+        rows = rows[left + CORE + right >= WINDOW].sort_values(["group", "doc_id", "start"])
+        rows = rows.drop_duplicates()  # in periodic text, several anchors give the same passage
+        again = rows.duplicated(["group", "passage"])
+        known = rows[again]
+        yield pd.DataFrame({"doc_id": known["doc_id"], "start": known["start"], "end": known["start"] + known["passage"].str.len()})
+        rows = rows[~again]
+        rows = rows[rows.duplicated("group", keep=False)]
+        for _, part in rows.groupby((rows["passage"].str.len().groupby(rows["group"]).transform("sum").where(~rows.duplicated("group"), 0).cumsum() // BLOCK).to_numpy()):
+            found = repeated_windows(part["passage"].tolist(), part["doc_id"].to_numpy(), part["start"].to_numpy())
+            yield pd.DataFrame([*found], columns=["doc_id", "start", "end"], dtype="int64")
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,7 +170,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         texts.join(passages, "doc_id")
         .select("doc_id", F.encode("text", "utf-8").alias("data"), F.explode("anchors").alias("a"))
         .select("doc_id", "a.core", F.greatest(F.col("a.at") - REACH, F.lit(0)).alias("start"), F.col("a.at").alias("at"), "data")
-        .select("doc_id", "core", "start", F.expr("substring(data, cast(start + 1 as int), cast(at - start as int) + %d)" % WINDOW).alias("passage"))
+        .select("doc_id", "core", "start", (F.col("at") - F.col("start")).alias("before"), F.expr("substring(data, cast(start + 1 as int), cast(at - start as int) + %d)" % WINDOW).alias("passage"))
     )
     compared = passages.repartition("core").sortWithinPartitions("core", "doc_id", "start").mapInPandas(_compare, "doc_id long, start long, end long")
     return known.unionByName(compared)
