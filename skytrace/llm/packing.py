@@ -6,6 +6,7 @@ whole groups of equal packs are updated at once. The resulting patterns are then
 the pieces by each piece's rank among those of its length."""
 
 import heapq
+import struct
 import zlib
 from collections.abc import Callable
 from functools import lru_cache
@@ -24,7 +25,7 @@ PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 @lru_cache(1)
 def _words(tokenizer_json: str) -> PretokenCache:
-    return PretokenCache(Tokenizer.from_str(tokenizer_json), PRETOKENS, lambda x: np.array(x.ids, "<u4").tobytes())
+    return PretokenCache(Tokenizer.from_str(tokenizer_json), str.split, PRETOKENS, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
 
 
 def _ids(words: PretokenCache, text: str | None, end_id: int) -> bytes:

@@ -13,8 +13,13 @@ from tokenizers import Tokenizer
 
 #: Characters outside these ranges make a text go to the library whole.
 RARE = re.compile(r"[^\x00-˿Ѐ-҂Ҋ-ԧ‐-‧一-龥]")
+#: Characters that only some libraries take for white space.
+SEPARATORS = re.compile(r"[\x1c-\x1f\x85]")
+#: Byte-level tokenizers write the bytes that aren't printable characters of Latin-1 as the
+#: letters from U+0100 on, in order.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 #: A cache of pre-tokens is emptied beyond this many entries, to bound a worker's memory.
-CACHE = 500_000
+CACHE = 1_200_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -25,31 +30,30 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 
 
 class PretokenCache(dict):
-    """What ``value`` gives for each pre-token of a tokenizer, kept for later texts.
+    """What ``value`` gives for the token ids of each part of a text, kept for later texts.
 
-    ``pattern`` must split a text as the tokenizer itself does; ``fixed`` holds values known
+    ``split`` cuts a text into parts that are encoded on their own, ``pattern`` finds the
+    pre-tokens of a part as the tokenizer itself does; ``fixed`` holds values known
     beforehand."""
 
-    def __init__(self, tokenizer: Tokenizer, pattern: str, value: Callable, fixed: dict | None = None):
+    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], pattern: str, value: Callable[[list[int]], object], fixed: dict | None = None):
         super().__init__(fixed or {})
-        self.tokenizer, self.value, self.fixed = tokenizer, value, fixed or {}
-        self.find = regex.compile(pattern).findall
+        self.tokenizer, self.split, self.value, self.fixed = tokenizer, split, value, fixed or {}
+        self.find, self.merge = regex.compile(pattern).findall, tokenizer.model.tokenize
         special = [re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
 
+    def __missing__(self, part: str):
+        if len(self) > CACHE:
+            self.clear()
+            self.update(self.fixed)
+        letters = (x if x.isascii() and x.isalnum() else x.encode().decode("latin-1").translate(BYTE_LETTERS) for x in self.find(part))
+        found = self[part] = self.value([token.id for x in letters for token in self.merge(x)])
+        return found
+
     def is_plain(self, text: str) -> bool:
-        return text.isascii() and "<" not in text or not (self.special.search(text) or RARE.search(text))
+        return not (SEPARATORS.search(text) or "<" in text and self.special.search(text) or not text.isascii() and RARE.search(text))
 
     def of(self, text: str) -> Iterable:
-        """The values of the text's pre-tokens, in order."""
-        parts = self.find(text)
-        try:
-            return [*map(self.__getitem__, parts)]
-        except KeyError:
-            if len(self) > CACHE:
-                self.clear()
-                self.update(self.fixed)
-            for part in {*parts}:
-                if part not in self:
-                    self[part] = self.value(self.tokenizer.encode(part, add_special_tokens=False))
-            return [*map(self.__getitem__, parts)]
+        """The values of the text's parts, in order."""
+        return map(self.__getitem__, self.split(text))
