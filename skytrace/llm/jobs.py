@@ -71,8 +71,8 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of its lines nearly repeat an earlier line of the corpus."""
     docs = read_table(spark, data_dir, "documents")
-    lines = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(F.count("*").alias("n_removed"), F.sort_array(F.collect_set("line")).alias("removed_lines"), F.sum("links").alias("n_links"))  # of one text each
-    return docs.select("doc_id").join(lines, "doc_id", "left").select("doc_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_removed", "n_links")), F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
+    lines = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(F.count("*").alias("n_removed"), F.sort_array(F.collect_set("line")).alias("removed_lines"))  # of one text each
+    return docs.select("doc_id").join(lines, "doc_id", "left").select("doc_id", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

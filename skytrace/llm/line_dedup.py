@@ -77,14 +77,19 @@ def _required(sizes: np.ndarray, threshold: float) -> np.ndarray:
     return np.ceil(threshold / (1 + threshold) * sizes - 1e-9)
 
 
-def _candidates(threshold: float):
-    """Pairs of sets that share a prefix word and pass the filters, from postings sorted by
-    (word, size)."""
+def _candidates(threshold: float, most: int | None):
+    """Pairs (late, early) of sets that share a prefix word and pass the filters, from postings
+    sorted by (word, size). Of each late set that is ``asked`` about, the ``most`` earliest
+    partners per word are given (all if None), and whether there are ``more``."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["word"]):
             word, size = run_numbers(rows, ["word"]), rows["size"].to_numpy("int64")
-            left, bits, ids = size - rows["place"].to_numpy("int64"), rows["bits"].to_numpy().view(np.uint64), rows["words"].to_numpy()
+            left, bits, ids, asked = size - rows["place"].to_numpy("int64"), rows["bits"].to_numpy().view(np.uint64), rows["words"].to_numpy(), rows["asked"].to_numpy(bool)
+            order = np.lexsort((rows["line"], rows["doc_id"]))
+            rank = np.empty(len(rows), np.int64)
+            rank[order] = np.arange(len(rows))
+            best, met = np.full((len(rows), most or 1), len(rows)), np.zeros(len(rows), np.int64)
             i, ahead = np.arange(len(rows)), 1
             while True:
                 i = i[i + ahead < len(rows)]
@@ -96,17 +101,25 @@ def _candidates(threshold: float):
                 need = _required(size[i] + size[j], threshold)
                 # each differing word changes one bit at most
                 fits = (np.minimum(left[i], left[j]) >= need) & (np.bitwise_count(bits[i] ^ bits[j]) <= size[i] + size[j] - 2 * need)
-                if fits.any():
-                    a, b = ids[i[fits]], ids[j[fits]]
-                    yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+                for late, early in ((i[fits], j[fits]), (j[fits], i[fits])):
+                    right = (rank[early] < rank[late]) & asked[late]
+                    late, early = late[right], early[right]
+                    if most is None and len(late):
+                        yield pd.DataFrame({"late": ids[late], "early": ids[early], "more": False})
+                    elif len(late):
+                        met[late] += 1
+                        worst = best[late].argmax(1)
+                        best[late, worst] = np.minimum(best[late, worst], rank[early])
                 ahead += 1
+            late, column = np.nonzero(best < len(rows))
+            yield pd.DataFrame({"late": ids[late], "early": ids[order[best[late, column]]], "more": met[late] > best.shape[1]})
 
     return pairs
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, least_words: int = 5) -> DataFrame:
-    """(doc_id, line, links): the lines that match an earlier one, by doc_id and then line
-    number (from 0), and how many different word sets each matches.
+    """(doc_id, line): the lines that match an earlier one, by doc_id and then line number
+    (from 0).
 
     Lines of fewer than ``least_words`` words, such as list marks and short headings, stay. Rows
     of null key are left alone; rows that share a key count as one document."""
@@ -133,23 +146,32 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
     lines = cut_lineage(spark, texts.mapInPandas(sets, "words long, doc_id long, line int, size int, bits long, prefix array<int>"), "lines")
     # equal word sets are one from here on, known by their first line
     first = cut_lineage(spark, lines.groupBy("words").agg(F.min(F.struct("doc_id", "line", "size", "bits", "prefix")).alias("first")).select("words", "first.*"), "line-sets")
-    postings = first.select("words", "size", "bits", F.posexplode("prefix").alias("place", "word"))
-    pairs = postings.repartition("word").sortWithinPartitions("word", "size").mapInPandas(_candidates(threshold), "a long, b long").distinct()
-    pairs = cut_lineage(spark, pairs, "line-pairs")
-
-    # word sets of the lines in question, for the exact check
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("words")).distinct().join(first.select("words", "doc_id", "line"), "words")
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("line", "words")).alias("asked"))  # of one text each
-    tokens = texts.join(asked, "doc_id").select("doc_id", F.explode("asked").alias("l"), F.split("text", "\n").alias("split"))
-    tokens = tokens.select("doc_id", "l.line", "l.words", F.array_distinct(F.filter(F.split(F.col("split")[F.col("l.line")], "[ \t\r\x0b\f]+"), lambda w: w != "")).alias("tokens"))
-    tokens = cut_lineage(spark, tokens, "line-words")
-    a, b = (tokens.select(F.col("words").alias(x), F.struct("doc_id", "line").alias(f"at_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    matches = pairs.join(a, "a").join(b, "b").where(shared >= threshold * (F.size("tokens_a") + F.size("tokens_b") - shared) - 1e-9)
-    links = matches.select(F.explode(F.array(F.struct(F.col("a").alias("words"), (F.col("at_b") < F.col("at_a")).alias("late")), F.struct(F.col("b").alias("words"), (F.col("at_a") < F.col("at_b")).alias("late")))).alias("l")).groupBy("l.words").agg(F.count("*").alias("links"), F.max("l.late").alias("late"))
-    starts = first.select("words", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line")).join(links, "words", "left")
+    postings = first.select("words", "size", "bits", "doc_id", "line", F.posexplode("prefix").alias("place", "word"))
+
+    def matched(postings: DataFrame, most: int | None) -> tuple[DataFrame, DataFrame]:
+        """The late sets that do match an early one, and the pairs that were checked for it."""
+        pairs = postings.repartition("word").sortWithinPartitions("word", "size").mapInPandas(_candidates(threshold, most), "late long, early long, more boolean")
+        pairs = cut_lineage(spark, pairs.groupBy("late", "early").agg(F.max("more").alias("more")), "line-pairs")
+        asked = pairs.select(F.explode(F.array("late", "early")).alias("words")).distinct().join(first.select("words", "doc_id", "line"), "words")
+        asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("line", "words")).alias("asked"))  # of one text each
+        tokens = texts.join(asked, "doc_id").select(F.explode("asked").alias("l"), F.split("text", "\n", -1).alias("split"))
+        tokens = tokens.select("l.words", F.array_distinct(F.filter(F.split(F.col("split")[F.col("l.line")], "[ \t\r\x0b\f]+"), lambda w: w != "")).alias("tokens"))
+        tokens = cut_lineage(spark, tokens, "line-words")
+        late, early = (tokens.select(F.col("words").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in ("late", "early"))
+        shared = F.size(F.array_intersect("late_tokens", "early_tokens"))
+        alike = shared >= threshold * (F.size("late_tokens") + F.size("early_tokens") - shared) - 1e-9
+        return cut_lineage(spark, pairs.join(late, "late").join(early, "early").where(alike).select(F.col("late").alias("words")).distinct(), "late-lines"), pairs
+
+    # Of many partners the earliest few are tried first; sets that match none of those are
+    # compared with all of theirs.
+    late, pairs = matched(postings.withColumn("asked", F.lit(True)), 4)
+    still = cut_lineage(spark, pairs.where("more").select(F.col("late").alias("words")).distinct().join(late, "words", "left_anti"), "open-lines")
+    if not still.isEmpty():
+        again = postings.join(still.withColumn("asked", F.lit(True)), "words", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
+        late = late.union(matched(again, None)[0])
+    starts = first.select("words", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line")).join(late.withColumn("late", F.lit(True)), "words", "left")
     copy = (F.col("doc_id") != F.col("first_doc")) | (F.col("line") != F.col("first_line"))
-    return lines.select("words", "doc_id", "line").join(starts, "words").where(copy | F.coalesce("late", F.lit(False))).select("doc_id", "line", F.coalesce("links", F.lit(0)).alias("links")).distinct()
+    return lines.select("words", "doc_id", "line").join(starts, "words").where(copy | F.coalesce("late", F.lit(False))).select("doc_id", "line").distinct()
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
