@@ -13,6 +13,8 @@ from skytrace.llm.ngrams import ngram_buckets
 
 SIZES = range(3, 6)
 BITS = 16
+#: Log-odds of a URL that says nothing either way.
+BIAS = -1.5
 
 #: Labelled URLs to learn from: 1 for gambling, pill shops, advertising and adult hosts, which
 #: aren't worth keeping, 0 for ordinary sites. The hosts are made up.
@@ -66,20 +68,20 @@ def _grams(host: str | None, path: str | None) -> np.ndarray:
 
 
 def fit(urls: list[tuple[str, str]], labels: list[int], epochs: int = 300, rate: float = 0.5, decay: float = 0.002) -> UrlModel:
-    """Full-batch gradient descent on (host, path) pairs, with weight decay."""
+    """Full-batch gradient descent on (host, path) pairs, with weight decay. The bias stays at
+    BIAS, so that a URL is blocked only for what is in it."""
     bags = [_grams(*url) for url in urls]
     used = np.unique(np.concatenate(bags))
     rows = np.zeros((len(bags), len(used)), np.float32)
     for row, bag in zip(rows, bags, strict=True):
         row[np.searchsorted(used, bag)] = 1 / np.sqrt(max(len(bag), 1))
-    target, weights, bias = np.array(labels, np.float32), np.zeros(len(used), np.float32), 0.0
+    target, weights = np.array(labels, np.float32), np.zeros(len(used), np.float32)
     for _ in range(epochs):
-        error = 1 / (1 + np.exp(-(rows @ weights + bias))) - target
+        error = 1 / (1 + np.exp(-(rows @ weights + BIAS))) - target
         weights -= rate * (rows.T @ error / np.sqrt(len(bags)) + decay * weights)
-        bias -= rate * float(error.mean())
     out = np.zeros(1 << BITS, np.float32)
     out[used] = weights
-    return UrlModel(out, bias)
+    return UrlModel(out, BIAS)
 
 
 def split_url(url: str) -> tuple[str, str]:
