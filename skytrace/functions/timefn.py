@@ -31,7 +31,7 @@ def epoch_of(ts) -> Column:
 
 def iso_utc_text(ts) -> Column:
     """'yyyy-MM-ddTHH:mm:ssZ' text of a timestamp."""
-    return F.date_format(_c(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.date_format(F.to_utc_timestamp(_c(ts), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
 def temporal_columns(epoch_s) -> list[Column]:

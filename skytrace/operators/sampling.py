@@ -6,6 +6,8 @@ so a rerun on other hardware draws the same rows."""
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..sources.tables import cut_lineage
+
 TWO_53 = float(2 ** 53)
 
 
@@ -21,10 +23,11 @@ def row_positions(df: DataFrame, order, name: str = "_pos", partitions: int | No
 
     Rows are range-partitioned on the order, counted per partition (one small row per
     partition), the counts turned into offsets, and each row numbered inside its own
-    partition; no step gathers the rows in one task."""
+    partition; no step gathers the rows in one task. The partitioned rows are stored first:
+    range bounds come from a sample, so computing them twice could cut elsewhere."""
     order = [order] if isinstance(order, str) else list(order)
     parts = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.sparkSession, df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()), "positions")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_off"))

@@ -135,6 +135,12 @@ def test_row_positions_are_contiguous(spark):
     assert pos == list(range(1000))
 
 
+def test_row_positions_hold_for_many_rows(spark):
+    df = spark.range(0, 200_000).select(F.hash("id").alias("k"), "id", F.lit("other").alias("extra"))
+    pos = SA.row_positions(df, ["k", "id"], partitions=16).agg(F.count_distinct("_pos"), F.min("_pos"), F.max("_pos")).first()
+    assert tuple(pos) == (200_000, 0, 199_999)
+
+
 def test_time_aware_downsample_laws(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.randrange(0, 10 * 3600), 1 if rnd.random() < 0.2 else 0) for i in range(500)]
