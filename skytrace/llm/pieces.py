@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Caches are emptied beyond this many entries, to bound a worker's memory.
-CACHE = 400_000
+CACHE = 1_000_000
 
 
 class PieceModel:
@@ -33,7 +33,12 @@ class PieceModel:
         self.ids = {self.pieces[i]: i for i in plain}
         self.scores = {self.pieces[i]: self.library.get_score(i) for i in plain}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if self.library.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        #: What each id stands for; bytes of longer characters are put together first.
+        self.texts = [p.replace(SPACE, " ") for p in self.pieces]
+        self.byte_of = np.zeros(len(self.pieces), np.int64)
+        for b, i in self.bytes.items():
+            self.texts[i] = chr(b)
+            self.byte_of[i] = b
         self.longest = max(map(len, self.ids))
         #: If no piece has a space mark after another character, all paths meet before each
         #: run of space marks, and words can be encoded (and remembered) one by one.
@@ -43,13 +48,16 @@ class PieceModel:
 
     def _merged(self, text: str) -> list[str]:
         """What the model's merges make of a short string."""
-        parts = [*text]
+        parts, score = [*text], self.scores.get
         while True:
-            best = max(((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))), default=(-np.inf, 0))
-            if best[0] == -np.inf:
+            best, at = -np.inf, -1
+            for i in range(len(parts) - 1):
+                found = score(parts[i] + parts[i + 1])
+                if found is not None and found > best:
+                    best, at = found, i
+            if at < 0:
                 return parts
-            i = -best[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _fit(self, left: str, right: str) -> bool:
         """Whether the merges leave these two pieces side by side."""
@@ -62,15 +70,18 @@ class PieceModel:
 
     def stream(self, chars: Iterator[str]) -> Iterator[list[str]]:
         """The pieces of a normalised text, a few at a time, as soon as they are final."""
+        ids, beside = self.ids, self.beside
         window, last, begin = "", [""], 0  # text not given out; piece that ends at each of its positions
         for char in chars:
             window += char
             end = len(window)
             for start in range(max(0, end - self.longest), end):
                 piece = window[start:]
-                if (piece in self.ids or start == end - 1) and last[start] is not None and self._fit(last[start], piece):
-                    last.append(piece)
-                    break
+                if (piece in ids or start == end - 1) and (before := last[start]) is not None:
+                    fits = beside.get((before, piece))
+                    if self._fit(before, piece) if fits is None else fits:
+                        last.append(piece)
+                        break
             else:
                 last.append(None)  # no piece ends here
             begin += 1
@@ -120,17 +131,20 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that token ids stand for. Runs of byte ids are read as UTF-8."""
+        byte = self.byte_of[ids]
+        if (byte < 128).all():
+            return "".join(map(self.texts.__getitem__, ids.tolist())).removeprefix(" ")
         out, run = [], bytearray()
-        for i in ids.tolist():
-            if i in self.byte_of:
-                run.append(self.byte_of[i])
+        for i, b in zip(ids.tolist(), byte.tolist(), strict=True):
+            if b >= 128:
+                run.append(b)
                 continue
             if run:
                 out.append(run.decode("utf-8", "replace"))
                 run.clear()
-            out.append(self.pieces[i])
+            out.append(self.texts[i])
         out.append(run.decode("utf-8", "replace"))
-        return "".join(out).replace(SPACE, " ").removeprefix(" ")
+        return "".join(out).removeprefix(" ")
 
 
 @lru_cache(1)
