@@ -25,7 +25,7 @@ PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 @lru_cache(1)
 def _words(tokenizer_json: str) -> PretokenCache:
-    return PretokenCache(Tokenizer.from_str(tokenizer_json), str.split, PRETOKENS, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
+    return PretokenCache(Tokenizer.from_str(tokenizer_json), str.split, PRETOKENS, lambda ids: struct.pack(f"<{len(ids)}I", *ids), b"".join)
 
 
 def _ids(words: PretokenCache, text: str | None, end_id: int) -> bytes:

@@ -27,7 +27,7 @@ def whole_tokens(tokenizer: Tokenizer) -> list[str]:
 
 @lru_cache(2)
 def _counter(tokenizer_json: str, whole: tuple[str, ...]) -> PretokenCache:
-    return PretokenCache(Tokenizer.from_str(tokenizer_json), regex.compile(PRETOKENS).findall, r"(?s).+", len, dict.fromkeys(whole, 1))
+    return PretokenCache(Tokenizer.from_str(tokenizer_json), regex.compile(PRETOKENS).findall, r"(?s).+", len, sum, dict.fromkeys(whole, 1))
 
 
 def token_count(tokenizer_json: str) -> Callable[[Column | str], Column]:

@@ -33,12 +33,13 @@ class PretokenCache(dict):
     """What ``value`` gives for the token ids of each part of a text, kept for later texts.
 
     ``split`` cuts a text into parts that are encoded on their own, ``pattern`` finds the
-    pre-tokens of a part as the tokenizer itself does; ``fixed`` holds values known
+    pre-tokens of a part as the tokenizer itself does, ``join`` puts their values together, and
+    ``fixed`` holds values known
     beforehand."""
 
-    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], pattern: str, value: Callable[[list[int]], object], fixed: dict | None = None):
+    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], pattern: str, value: Callable[[list[int]], object], join: Callable[[Iterable], object], fixed: dict | None = None):
         super().__init__(fixed or {})
-        self.tokenizer, self.split, self.value, self.fixed = tokenizer, split, value, fixed or {}
+        self.tokenizer, self.split, self.value, self.join, self.fixed = tokenizer, split, value, join, fixed or {}
         self.find, self.merge = regex.compile(pattern).findall, tokenizer.model.tokenize
         special = [re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
@@ -47,8 +48,14 @@ class PretokenCache(dict):
         if len(self) > CACHE:
             self.clear()
             self.update(self.fixed)
-        letters = (x if x.isascii() and x.isalnum() else x.encode().decode("latin-1").translate(BYTE_LETTERS) for x in self.find(part))
-        found = self[part] = self.value([token.id for x in letters for token in self.merge(x)])
+        pretokens = self.find(part)
+        if len(pretokens) == 1:
+            x = pretokens[0]
+            letters = x if x.isascii() and x.isalnum() else x.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = self.value([token.id for token in self.merge(letters)])
+        else:  # a word and the marks around it
+            found = self.join(self[x] for x in pretokens)
+        self[part] = found
         return found
 
     def is_plain(self, text: str) -> bool:
