@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Caches are emptied beyond this many entries, to bound a worker's memory.
-CACHE = 1_000_000
+CACHE = 500_000
 
 
 class PieceModel:

@@ -19,7 +19,7 @@ SEPARATORS = re.compile(r"[\x1c-\x1f\x85]")
 #: letters from U+0100 on, in order.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 #: A cache of pre-tokens is emptied beyond this many entries, to bound a worker's memory.
-CACHE = 1_200_000
+CACHE = 600_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
