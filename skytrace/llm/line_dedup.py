@@ -7,12 +7,14 @@ filter) and can still share enough words after it (positional filter). What pass
 on the whole word sets."""
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from skytrace.llm.groups import run_numbers, whole_groups
 from skytrace.sources.tables import cut_lineage
@@ -20,48 +22,76 @@ from skytrace.sources.tables import cut_lineage
 #: Word frequencies are counted in 2**BITS hash buckets. They only order the words, so buckets
 #: that words share cost a little speed and no match.
 BITS = 18
-#: Words handled at once.
-CHUNK = 200_000
+#: Bytes of text handled at once; longer texts are cut at line ends.
+CHUNK = 1 << 20
+IS_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
+BYTE_CODES = np.random.default_rng(11).integers(1 << 64, size=256, dtype=np.uint64)
+FACTOR = 0x9E3779B97F4A7C15
+
+
+@lru_cache(2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """FACTOR ** i for i below ``size``, and their inverses, modulo 2**64."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, f, np.uint64)]) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+
+
+def _word_codes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and hash of each word in bytes that end with white space. The hash is a
+    polynomial in FACTOR, so running sums give it for all words at once."""
+    edges = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True))
+    start, end = edges[::2], edges[1::2]
+    power, inverse = _powers(1 << len(data).bit_length())
+    terms = BYTE_CODES[data] * power[: len(data)]
+    sums = np.cumsum(terms) - terms
+    code = (sums[end] - sums[start]) * inverse[start]
+    code = (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return start, code ^ (code >> np.uint64(29))
+
+
+def _parts(texts: pd.Series) -> Iterator[tuple[int, int, bytes]]:
+    """Text index, number of the first line, and bytes of texts and of parts of long ones."""
+    for k, text in enumerate(texts):
+        data, start, number = (text or "").encode("utf-8", "surrogatepass"), 0, 0
+        while len(data) - start > CHUNK and (end := data.find(b"\n", start + CHUNK)) >= 0:
+            yield k, number, data[start:end]
+            number += data.count(b"\n", start, end) + 1
+            start = end + 1
+        yield k, number, data[start:]
 
 
 def _words_by_line(texts: pd.Series, least_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For chunks of texts: text and line number of each line with enough words, then line
-    index and hash of each distinct word in it."""
-    texts_of, numbers, sizes, hashes = [], [], [], []
-
-    def chunk():
-        line = np.repeat(np.arange(len(sizes)), sizes)
-        code = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        order = np.lexsort((code, line))
-        line, code = line[order], code[order]
-        new = np.r_[True, (line[1:] != line[:-1]) | (code[1:] != code[:-1])][: len(line)]
-        return np.array(texts_of, np.int64), np.array(numbers, np.int64), line[new], code[new]
-
-    total = 0
-    for k, text in enumerate(texts):
-        for number, line in enumerate((text or "").encode("utf-8", "surrogatepass").split(b"\n")):
-            words = line.split()
-            if len(words) >= least_words:
-                texts_of.append(k)
-                numbers.append(number)
-                sizes.append(len(words))
-                hashes.append(np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)))
-                total += len(words)
-        if total >= CHUNK:
-            yield chunk()
-            texts_of, numbers, sizes, hashes, total = [], [], [], [], 0
-    yield chunk()
+    """For chunks of texts: text and line number of each line with enough words, how many words
+    it has, and the hashes of all these words, line by line."""
+    held, size = [], 0
+    for part in chain(_parts(texts), [None]):
+        if part:
+            held.append(part)
+            size += len(part[2]) + 1
+        if held and (part is None or size >= CHUNK):
+            data = np.frombuffer(b"\n".join([x for *_, x in held]) + b"\n", np.uint8)
+            start, code = _word_codes(data)
+            ends = np.flatnonzero(data == 10)
+            words = np.diff(np.searchsorted(start, ends), prepend=0)
+            lines = np.diff(np.searchsorted(ends, np.cumsum([len(x) + 1 for *_, x in held])), prepend=0)
+            number = np.arange(len(ends)) - np.repeat(np.cumsum(lines) - lines - [n for _, n, _ in held], lines)
+            enough = words >= least_words
+            yield np.repeat([k for k, *_ in held], lines)[enough], number[enough], words[enough], code[np.repeat(enough, words)]
+            held, size = [], 0
+
+
+def _bucket(code: np.ndarray) -> np.ndarray:
+    return (code >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def word_frequencies(docs: DataFrame, text: str = "text", least_words: int = 5) -> np.ndarray:
-    """In how many lines of the corpus each bucket's words occur, all lines counted."""
+    """How often each bucket's words occur in the corpus, all lines counted."""
     slices = 64
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros(1 << BITS, np.int64)
         for batch in batches:
             for *_, code in _words_by_line(batch["text"], least_words):
-                sums += np.bincount((code >> np.uint64(64 - BITS)).astype(np.int64), minlength=1 << BITS)
+                sums += np.bincount(_bucket(code), minlength=1 << BITS)
         yield pd.DataFrame({"slice": range(slices), "counts": [*sums.reshape(slices, -1)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
@@ -72,6 +102,20 @@ def word_frequencies(docs: DataFrame, text: str = "text", least_words: int = 5)
     return np.concatenate([np.zeros(0, np.int64), *rows.sort_values("slice")["counts"]]) if len(rows) else np.zeros(1 << BITS, np.int64)
 
 
+def _rare_first(line: np.ndarray, code: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines and hashes of the distinct words of each line, rarest first. ``rank`` has the place
+    of each bucket, by frequency."""
+    top = max(int(line.max(initial=0)).bit_length(), 1)
+    key = line.astype(np.uint64) << np.uint64(64 - top) | rank[_bucket(code)] << np.uint64(64 - top - BITS) | (code << np.uint64(BITS)) >> np.uint64(top + BITS)
+    order = np.argsort(key)
+    same = key[order][1:] == key[order][:-1]
+    if (same & (code[order][1:] != code[order][:-1])).any():  # different words with equal keys
+        order = np.lexsort((code, rank[_bucket(code)], line))
+        same = (line[order][1:] == line[order][:-1]) & (code[order][1:] == code[order][:-1])
+    order = order[np.r_[True, ~same][: len(order)]]
+    return line[order], code[order]
+
+
 def _required(sizes: np.ndarray, threshold: float) -> np.ndarray:
     """Words that two lines of ``sizes`` words in all must share."""
     return np.ceil(threshold / (1 + threshold) * sizes - 1e-9)
@@ -117,6 +161,15 @@ def _candidates(threshold: float, most: int | None):
     return pairs
 
 
+def _asked_lines(text: pd.Series, asked: pd.Series) -> pd.Series:
+    """The lines of each text that are asked for by number."""
+    out = []
+    for x, some in zip(text, asked, strict=True):
+        lines = x.split("\n")
+        out.append([{"words": a["words"], "text": lines[a["line"]]} for a in some if a["line"] < len(lines)])
+    return pd.Series(out)
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, least_words: int = 5) -> DataFrame:
     """(doc_id, line): the lines that match an earlier one, by doc_id and then line number
     (from 0).
@@ -125,25 +178,26 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
     of null key are left alone; rows that share a key count as one document."""
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
-    frequency = word_frequencies(texts, "text", least_words)
+    rank = np.argsort(np.argsort(word_frequencies(texts, "text", least_words), kind="stable")).astype(np.uint64)
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for of, number, line, code in _words_by_line(batch["text"], least_words):
-                order = np.lexsort((code, frequency[(code >> np.uint64(64 - BITS)).astype(np.int64)], line))
-                code = code[order]
-                start = np.searchsorted(line, np.arange(len(of)))
-                size = np.diff(np.r_[start, len(line)])
+            ids = batch.column("doc_id").to_numpy()
+            for of, number, words, code in _words_by_line(batch.column("text").to_pylist(), least_words):
                 if not len(of):
                     continue
+                line, code = _rare_first(np.repeat(np.arange(len(of)), words), code, rank)
+                start = np.searchsorted(line, np.arange(len(of)))
+                size = np.diff(np.r_[start, len(line)])
                 bits = np.bitwise_xor.reduceat(np.uint64(1) << (code & np.uint64(63)), start)
                 name = np.add.reduceat((code ^ (code >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25), start)
                 prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
-                rare = (code >> np.uint64(8)).astype(np.uint32).view(np.int32)
-                yield pd.DataFrame({"words": name.view(np.int64), "doc_id": ids[of], "line": number, "size": size, "bits": bits.view(np.int64), "prefix": [rare[s : s + p] for s, p in zip(start, prefix, strict=True)]})
+                rare = (code >> np.uint64(8)).astype(np.uint32).view(np.int32)[np.arange(len(line)) - start[line] < prefix[line]]
+                prefix = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(prefix)], pa.int32()), pa.array(rare))
+                columns = {"words": name.view(np.int64), "doc_id": ids[of], "line": number.astype(np.int32), "size": size.astype(np.int32), "bits": bits.view(np.int64)}
+                yield pa.RecordBatch.from_pydict({**{c: pa.array(v) for c, v in columns.items()}, "prefix": prefix})
 
-    lines = cut_lineage(spark, texts.mapInPandas(sets, "words long, doc_id long, line int, size int, bits long, prefix array<int>"), "lines")
+    lines = cut_lineage(spark, texts.mapInArrow(sets, "words long, doc_id long, line int, size int, bits long, prefix array<int>"), "lines")
     # equal word sets are one from here on, known by their first line
     first = cut_lineage(spark, lines.groupBy("words").agg(F.min(F.struct("doc_id", "line", "size", "bits", "prefix")).alias("first")).select("words", "first.*"), "line-sets")
     postings = first.select("words", "size", "bits", "doc_id", "line", F.posexplode("prefix").alias("place", "word"))
@@ -154,8 +208,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
         pairs = cut_lineage(spark, pairs.groupBy("late", "early").agg(F.max("more").alias("more")), "line-pairs")
         asked = pairs.select(F.explode(F.array("late", "early")).alias("words")).distinct().join(first.select("words", "doc_id", "line"), "words")
         asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("line", "words")).alias("asked"))  # of one text each
-        tokens = texts.join(asked, "doc_id").select(F.explode("asked").alias("l"), F.split("text", "\n", -1).alias("split"))
-        tokens = tokens.select("l.words", F.array_distinct(F.filter(F.split(F.col("split")[F.col("l.line")], "[ \t\r\x0b\f]+"), lambda w: w != "")).alias("tokens"))
+        line_texts = F.pandas_udf(_asked_lines, "array<struct<words: long, text: string>>")
+        tokens = texts.join(asked, "doc_id").select(F.explode(line_texts("text", "asked")).alias("l"))
+        tokens = tokens.select("l.words", F.array_distinct(F.filter(F.split("l.text", "[ \t\r\x0b\f]+"), lambda w: w != "")).alias("tokens"))
         tokens = cut_lineage(spark, tokens, "line-words")
         late, early = (tokens.select(F.col("words").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in ("late", "early"))
         shared = F.size(F.array_intersect("late_tokens", "early_tokens"))
@@ -167,7 +222,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
     late, pairs = matched(postings.withColumn("asked", F.lit(True)), 4)
     still = cut_lineage(spark, pairs.where("more").select(F.col("late").alias("words")).distinct().join(late, "words", "left_anti"), "open-lines")
     if not still.isEmpty():
-        again = postings.join(still.withColumn("asked", F.lit(True)), "words", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
+        near = postings.join(still, "words", "left_semi").select("word").distinct()  # partners share one of these
+        again = postings.join(near, "word", "left_semi").join(still.withColumn("asked", F.lit(True)), "words", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
         late = late.union(matched(again, None)[0])
     starts = first.select("words", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line")).join(late.withColumn("late", F.lit(True)), "words", "left")
     copy = (F.col("doc_id") != F.col("first_doc")) | (F.col("line") != F.col("first_line"))
