@@ -121,19 +121,26 @@ def _required(sizes: np.ndarray, threshold: float) -> np.ndarray:
     return np.ceil(threshold / (1 + threshold) * sizes - 1e-9)
 
 
-def _candidates(threshold: float, most: int | None):
+def _candidates(threshold: float, every: bool):
     """Pairs (late, early) of sets that share a prefix word and pass the filters, from postings
-    sorted by (word, size). Of each late set that is ``asked`` about, the ``most`` earliest
-    partners per word are given (all if None), and whether there are ``more``."""
+    sorted by (word, size). Sets are named by their first line. Of each late set that is
+    ``asked`` about, every partner is given, or per word the one whose bits differ least, and
+    whether there are ``more``."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["word"]):
+            doc, number = rows["doc_id"].to_numpy(), rows["line"].to_numpy()
+
+            def named(late: np.ndarray, early: np.ndarray, more: np.ndarray | bool) -> pd.DataFrame:
+                return pd.DataFrame({"late_doc": doc[late], "late_line": number[late], "early_doc": doc[early], "early_line": number[early], "more": more})
+
             word, size = run_numbers(rows, ["word"]), rows["size"].to_numpy("int64")
-            left, bits, ids, asked = size - rows["place"].to_numpy("int64"), rows["bits"].to_numpy().view(np.uint64), rows["words"].to_numpy(), rows["asked"].to_numpy(bool)
-            order = np.lexsort((rows["line"], rows["doc_id"]))
+            left, bits, asked = size - rows["place"].to_numpy("int64"), rows["bits"].to_numpy().view(np.uint64), rows["asked"].to_numpy(bool)
+            order = np.lexsort((number, doc))
             rank = np.empty(len(rows), np.int64)
             rank[order] = np.arange(len(rows))
-            best, met = np.full((len(rows), most or 1), len(rows)), np.zeros(len(rows), np.int64)
+            none = 64 * len(rows) + 64
+            best, met = np.full(len(rows), none), np.zeros(len(rows), np.int64)
             i, ahead = np.arange(len(rows)), 1
             while True:
                 i = i[i + ahead < len(rows)]
@@ -143,20 +150,19 @@ def _candidates(threshold: float, most: int | None):
                 if not len(i):
                     break
                 need = _required(size[i] + size[j], threshold)
-                # each differing word changes one bit at most
-                fits = (np.minimum(left[i], left[j]) >= need) & (np.bitwise_count(bits[i] ^ bits[j]) <= size[i] + size[j] - 2 * need)
+                apart = np.bitwise_count(bits[i] ^ bits[j]).astype(np.int64)  # each differing word changes one bit at most
+                fits = (np.minimum(left[i], left[j]) >= need) & (apart <= size[i] + size[j] - 2 * need)
                 for late, early in ((i[fits], j[fits]), (j[fits], i[fits])):
-                    right = (rank[early] < rank[late]) & asked[late]
+                    right = (rank[early] < rank[late]) & asked[late] & ((doc[early] != doc[late]) | (number[early] != number[late]))
                     late, early = late[right], early[right]
-                    if most is None and len(late):
-                        yield pd.DataFrame({"late": ids[late], "early": ids[early], "more": False})
+                    if every and len(late):
+                        yield named(late, early, False)
                     elif len(late):
                         met[late] += 1
-                        worst = best[late].argmax(1)
-                        best[late, worst] = np.minimum(best[late, worst], rank[early])
+                        best[late] = np.minimum(best[late], apart[fits][right] * len(rows) + rank[early])
                 ahead += 1
-            late, column = np.nonzero(best < len(rows))
-            yield pd.DataFrame({"late": ids[late], "early": ids[order[best[late, column]]], "more": met[late] > best.shape[1]})
+            late = np.flatnonzero(best < none)
+            yield named(late, order[best[late] % len(rows)], met[late] > 1)
 
     return pairs
 
@@ -164,9 +170,9 @@ def _candidates(threshold: float, most: int | None):
 def _asked_lines(text: pd.Series, asked: pd.Series) -> pd.Series:
     """The lines of each text that are asked for by number."""
     out = []
-    for x, some in zip(text, asked, strict=True):
+    for x, numbers in zip(text, asked, strict=True):
         lines = x.split("\n")
-        out.append([{"words": a["words"], "text": lines[a["line"]]} for a in some if a["line"] < len(lines)])
+        out.append([{"line": n, "text": lines[n]} for n in numbers if n < len(lines)])
     return pd.Series(out)
 
 
@@ -200,32 +206,39 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
     lines = cut_lineage(spark, texts.mapInArrow(sets, "words long, doc_id long, line int, size int, bits long, prefix array<int>"), "lines")
     # equal word sets are one from here on, known by their first line
     first = cut_lineage(spark, lines.groupBy("words").agg(F.min(F.struct("doc_id", "line", "size", "bits", "prefix")).alias("first")).select("words", "first.*"), "line-sets")
-    postings = first.select("words", "size", "bits", "doc_id", "line", F.posexplode("prefix").alias("place", "word"))
-
-    def matched(postings: DataFrame, most: int | None) -> tuple[DataFrame, DataFrame]:
-        """The late sets that do match an early one, and the pairs that were checked for it."""
-        pairs = postings.repartition("word").sortWithinPartitions("word", "size").mapInPandas(_candidates(threshold, most), "late long, early long, more boolean")
-        pairs = cut_lineage(spark, pairs.groupBy("late", "early").agg(F.max("more").alias("more")), "line-pairs")
-        asked = pairs.select(F.explode(F.array("late", "early")).alias("words")).distinct().join(first.select("words", "doc_id", "line"), "words")
-        asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("line", "words")).alias("asked"))  # of one text each
-        line_texts = F.pandas_udf(_asked_lines, "array<struct<words: long, text: string>>")
-        tokens = texts.join(asked, "doc_id").select(F.explode(line_texts("text", "asked")).alias("l"))
-        tokens = tokens.select("l.words", F.array_distinct(F.filter(F.split("l.text", "[ \t\r\x0b\f]+"), lambda w: w != "")).alias("tokens"))
-        tokens = cut_lineage(spark, tokens, "line-words")
-        late, early = (tokens.select(F.col("words").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in ("late", "early"))
-        shared = F.size(F.array_intersect("late_tokens", "early_tokens"))
-        alike = shared >= threshold * (F.size("late_tokens") + F.size("early_tokens") - shared) - 1e-9
-        return cut_lineage(spark, pairs.join(late, "late").join(early, "early").where(alike).select(F.col("late").alias("words")).distinct(), "late-lines"), pairs
-
-    # Of many partners the earliest few are tried first; sets that match none of those are
-    # compared with all of theirs.
-    late, pairs = matched(postings.withColumn("asked", F.lit(True)), 4)
-    still = cut_lineage(spark, pairs.where("more").select(F.col("late").alias("words")).distinct().join(late, "words", "left_anti"), "open-lines")
+    postings = first.select("size", "bits", "doc_id", "line", F.posexplode("prefix").alias("place", "word"))
+    late_key, early_key = ["late_doc", "late_line"], ["early_doc", "early_line"]
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The pairs whose word sets do match."""
+        asked = pairs.select(F.explode(F.array(*(F.struct(F.col(d).alias("doc_id"), F.col(n).alias("line")) for d, n in (late_key, early_key)))).alias("l")).select("l.*")
+        asked = asked.groupBy("doc_id").agg(F.collect_set("line").alias("asked"))  # of one text each
+        line_texts = F.pandas_udf(_asked_lines, "array<struct<line: int, text: string>>")
+        words = texts.join(asked, "doc_id").select("doc_id", F.explode(line_texts("text", "asked")).alias("l"))
+        words = words.select("doc_id", "l.line", F.array_distinct(F.transform(F.filter(F.split("l.text", "[ \t\r\x0b\f]+"), lambda w: w != ""), lambda w: F.xxhash64(w))).alias("words"))
+        words = cut_lineage(spark, words, "line-words")
+        late, early = (words.select(F.col("doc_id").alias(d), F.col("line").alias(n), F.col("words").alias(x)) for (d, n), x in ((late_key, "late"), (early_key, "early")))
+        shared = F.size(F.array_intersect("late", "early"))
+        return pairs.join(late, late_key).join(early, early_key).where(shared >= threshold * (F.size("late") + F.size("early") - shared) - 1e-9)
+
+    def candidates(postings: DataFrame, every: bool) -> DataFrame:
+        schema = "late_doc long, late_line int, early_doc long, early_line int, more boolean"
+        return postings.repartition("word").sortWithinPartitions("word", "size").mapInPandas(_candidates(threshold, every), schema)
+
+    # Of many partners the likeliest of each word are tried first; sets that match none of them
+    # are compared with all of theirs.
+    pairs = candidates(postings.withColumn("asked", F.lit(True)), False).groupBy(*late_key, *early_key).agg(F.max("more").alias("more"))
+    pairs = cut_lineage(spark, pairs, "line-pairs")
+    late = cut_lineage(spark, alike(pairs).select(*late_key).distinct(), "late-lines")
+    still = pairs.where("more").select(*late_key).distinct().join(late, late_key, "left_anti").select(F.col("late_doc").alias("doc_id"), F.col("late_line").alias("line"), F.lit(True).alias("asked"))
+    still = cut_lineage(spark, still, "open-lines")
     if not still.isEmpty():
-        near = postings.join(still, "words", "left_semi").select("word").distinct()  # partners share one of these
-        again = postings.join(near, "word", "left_semi").join(still.withColumn("asked", F.lit(True)), "words", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
-        late = late.union(matched(again, None)[0])
-    starts = first.select("words", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line")).join(late.withColumn("late", F.lit(True)), "words", "left")
+        near = cut_lineage(spark, postings.join(still, ["doc_id", "line"], "left_semi").select("word").distinct(), "open-words")  # partners share one of these
+        again = postings.join(near, "word", "left_semi").join(still, ["doc_id", "line"], "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
+        again = cut_lineage(spark, candidates(again, True).distinct(), "line-pairs")
+        late = late.union(alike(again).select(*late_key).distinct())
+    late = late.select(F.col("late_doc").alias("first_doc"), F.col("late_line").alias("first_line"), F.lit(True).alias("late"))
+    starts = first.select("words", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line")).join(late, ["first_doc", "first_line"], "left")
     copy = (F.col("doc_id") != F.col("first_doc")) | (F.col("line") != F.col("first_line"))
     return lines.select("words", "doc_id", "line").join(starts, "words").where(copy | F.coalesce("late", F.lit(False))).select("doc_id", "line").distinct()
 
