@@ -61,17 +61,18 @@ def shortest_pack_first(histogram: dict[int, int], sequence: int) -> pd.DataFram
     """Pack ``histogram[length]`` pieces of each length into sequences.
 
     Returns runs of pieces: the ``n`` pieces of ``length`` whose ranks start at ``rank`` go to
-    the sequences from ``sequence_id`` on, one each, at ``offset``. The number of runs depends
-    on how many different lengths there are, not on how many pieces."""
+    the sequences from ``sequence_id`` on, one each, at ``offset``. Pieces of one length share
+    sequences too, so a frequent length fills them. The number of runs depends on how many
+    different lengths there are, not on how many pieces."""
     packs = []  # heap of (tokens in each, tie-break, number of equal packs, their items)
     made = 0
     for length in sorted(histogram, reverse=True):
-        left, rank, again = histogram[length], 0, []
+        left, rank = histogram[length], 0
         while left:
             if packs and packs[0][0] + length <= sequence:
                 filled, _, n, items = heapq.heappop(packs)
             else:
-                filled, n, items = 0, left, ()
+                filled, n, items = 0, -(-left // (sequence // length)), ()
             take = min(n, left)
             if take < n:
                 heapq.heappush(packs, (filled, made := made + 1, n - take, tuple((size, start + take, at) for size, start, at in items)))

@@ -133,6 +133,19 @@ def test_packing_holds_every_token_once(docs, none, texts):
     assert packing.pack(none, spec).count() == 0
 
 
+@pytest.mark.parametrize("histogram", [{300: 10_000}, {1: 50_000}, {**{n: 3 for n in range(1, 4097)}, 300: 20_000}])
+def test_pieces_of_a_frequent_length_share_sequences(histogram):
+    runs = packing.shortest_pack_first(histogram, 4096)
+    rows = runs.loc[runs.index.repeat(runs["n"])]
+    nth = rows.groupby(level=0).cumcount()
+    rows = rows.assign(rank=rows["rank"] + nth, sequence_id=rows["sequence_id"] + nth).sort_values(["sequence_id", "offset"])
+    assert all(sorted(own) == [*range(histogram[length])] for length, own in rows.groupby("length")["rank"])
+    before = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
+    assert (rows["offset"] == before).all() and (rows["offset"] + rows["length"]).max() <= 4096
+    full = sum(length * n for length, n in histogram.items()) / 4096
+    assert rows["sequence_id"].nunique() <= 1.06 * full + 1
+
+
 def test_token_counts_are_the_librarys(docs, texts):
     spec = tokenizer_json("byte_bpe_50k.json")
     library = Tokenizer.from_str(spec)
