@@ -83,7 +83,7 @@ def _bucket(code: np.ndarray) -> np.ndarray:
     return (code >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def word_frequencies(docs: DataFrame, text: str = "text", least_words: int = 5) -> np.ndarray:
+def word_frequencies(docs: DataFrame, text: str = "text", least_words: int = 1) -> np.ndarray:
     """How often each bucket's words occur in the corpus, all lines counted."""
     slices = 64
 
@@ -176,12 +176,12 @@ def _asked_lines(text: pd.Series, asked: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, least_words: int = 1) -> DataFrame:
     """(doc_id, line): the lines that match an earlier one, by doc_id and then line number
     (from 0).
 
-    Lines of fewer than ``least_words`` words, such as list marks and short headings, stay. Rows
-    of null key are left alone; rows that share a key count as one document."""
+    Lines without words stay, as do those of fewer than ``least_words`` words if that is set
+    higher. Rows of null key are left alone; rows that share a key count as one document."""
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
     rank = np.argsort(np.argsort(word_frequencies(texts, "text", least_words), kind="stable")).astype(np.uint64)

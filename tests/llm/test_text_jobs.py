@@ -104,7 +104,7 @@ def test_repeated_lines_go(docs, none, texts):
     for i, x in enumerate(texts):
         for n, line in enumerate((x or "").split("\n")):
             words = frozenset(WORD.findall(line))
-            if len(WORD.findall(line)) >= 5:
+            if words:
                 if any(len(words & w) >= 0.8 * len(words | w) for w in earlier):
                     want.add((i, n))
                 earlier.append(words)
@@ -115,6 +115,12 @@ def test_repeated_lines_go(docs, none, texts):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    texts = ["All rights reserved.\n\nHome", "Home\n \nall rights reserved.", "\nAll rights reserved.\nHome page", "one two three four five", "five four three two"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(1, 0), (2, 1), (4, 0)}
+
+
 def test_packing_holds_every_token_once(docs, none, texts):
     spec = tokenizer_json("word_bpe_49k.json")
     library = Tokenizer.from_str(spec)
