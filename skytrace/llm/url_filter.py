@@ -16,35 +16,78 @@ BITS = 16
 #: Log-odds of a URL that says nothing either way.
 BIAS = -1.5
 
-#: Labelled URLs to learn from: 1 for gambling, pill shops, advertising and adult hosts, which
-#: aren't worth keeping, 0 for ordinary sites. The hosts are made up.
-LABELLED_URLS = (
-    *((1, u) for u in (
-        "http://www.casino-royal.example/en/12", "https://big-casino.example/fr/9.html", "https://casino-win.example/de/401",
-        "http://m.online-casino.example/play", "https://free-bets.example/en/5", "http://best-bets.example/odds/77",
-        "https://sports-betting.example/en/3", "http://www.bets-today.example/es/18", "https://poker-win.example/table/2",
-        "http://slots-free-spins.example/en/90", "https://jackpot-win.example/de/6", "http://cheap-pills.example/en/7",
-        "https://www.pills-online.example/fr/31", "http://discount-pills.example/order", "https://cheap-meds.example/en/14",
-        "http://m.cheap-watches.example/es/2", "https://ads-track.example/en/8", "http://click-ads.example/r/55",
-        "https://www.ads-server.example/banner/4", "http://track-clicks.example/en/1", "https://pop-ads.example/de/10",
-        "http://adult-cams.example/en/6", "https://www.xxx-tube.example/fr/23", "http://payday-loans-fast.example/en/2",
-        "https://blog.adult-x.example/en/19", "http://adult-shop.example/de/44",
-    )),
-    *((0, u) for u in (
-        "http://www.library.example/en/12", "https://news.example/fr/9.html", "https://blog.gardener.example/de/401",
-        "http://m.weather.example/today", "https://university.example/en/5", "http://www.museum.example/es/77",
-        "https://recipes.example/en/3", "http://blog.traveller.example/es/18", "https://townhall.example/de/2",
-        "http://science.example/en/90", "https://www.railways.example/de/6", "http://m.history.example/en/7",
-        "https://www.theatre.example/fr/31", "http://mountains.example/en/route", "https://blog.thother.example/en/14",
-        "http://m.tionster.example/es/2", "https://therent.example/en/8", "http://www.hospital.example/fr/55",
-        "https://school.example/en/4", "http://blog.painter.example/en/1", "https://m.forest.example/de/10",
-        "http://www.maths.example/en/6", "https://encyclopedia.example/fr/23", "http://letters.example/en/2",
-        "https://parliament.example/en/22", "http://www.astronomy.example/es/41", "https://m.football.example/en/9",
-        "http://blog.carpenter.example/fr/63", "https://orchestra.example/de/5", "http://poems.example/en/17",
-        "https://www.thintion.example/en/71", "http://m.wintering.example/fr/8", "https://tionable.example/en/30",
-        "http://stationery.example/de/12", "https://www.thinner.example/es/27", "https://botanics.example/en/66",
-    )),
-)
+#: Names of made-up hosts that aren't worth keeping, by kind.
+BAD_HOSTS = {
+    "gambling": (
+        "casino-royal online-casino-club royalcasino24 sports-betting-tips bets-today bestbetting poker-room-live slots-free-spins jackpot-city roulette-bonus lucky-bingo-games megaslots"
+        " blackjack-online casino-games gambling-sites bet-on-football poker-casino jackpot-slots online-gambling live-betting-odds"
+    ),
+    "medicine": (
+        "discount-pills pills-online-shop buy-viagra-now cheap-meds-direct no-prescription-pharmacy weight-loss-pills miracle-diet-drops steroids-shop genericpharmacy buy-cialis-cheap"
+        " cheap-viagra online-pharmacy-cheap diet-pills pill-shop cheap-cialis-pills buy-meds-online slimming-pills"
+    ),
+    "adult": (
+        "adult-cams xxx-tube hot-sex-videos porn-movies-free nude-webcam-girls escort-dates sexchat-live adult-dating-now milfporn xxx-pics"
+        " porn-tube sex-cams free-porn-videos adult-videos xxx-adult-movies sexy-girls-chat nude-pics adult-toys-sex"
+    ),
+    "advertising": (
+        "ads-server click-ads pop-ads banner-exchange track-clicks ad-tracking-pixel adserving affiliate-clicks popunder-traffic adtracker"
+        " ads-network online-ads-clicks ads-banner pop-up-ads click-tracker ads-delivery adclicks trackads"
+    ),
+    "spam": (
+        "spam-blast bulk-email-sender spammer-tools email-spam-lists mass-mailing-leads comment-spam-bot spamlinks free-traffic-spam"
+        " spam-mailer email-spam bulk-mail-spam spam-comments spam-network anti-captcha-spam"
+    ),
+    "link farms": (
+        "link-farm-network buy-backlinks seo-backlinks-cheap linkfarm-directory content-farm-articles article-spinner free-links-exchange seo-rank-booster pbn-links domain-parking-page"
+        " link-farm backlinks-farm link-exchange-seo buy-links-cheap seo-links content-farm paid-links-seo backlink-directory"
+    ),
+    "fraud": "free-iphone-winner claim-your-prize verify-account-login secure-bank-login-update crypto-doubler get-rich-quick earn-money-fast bitcoin-giveaway paypa1-login lottery-winner-claim",
+    "loans": (
+        "payday-loans-fast instant-cash-loan bad-credit-loans quick-cash-advance no-credit-check-loans fastloans"
+        " payday-cash instant-payday fast-cash-loans cheap-loans-online"
+    ),
+    "copies": (
+        "replica-watches cheap-rolex-replica fake-handbags-outlet cheap-jerseys-wholesale replica-shoes discount-luxury-bags"
+        " fake-watches cheap-replica-bags replica-rolex-watches"
+    ),
+    "piracy": (
+        "free-movies-download crack-keygen-download warez-downloads torrent-cracked-games serial-keys-free free-mp3-downloads full-version-crack"
+        " cracked-software torrent-movies keygen-crack warez-torrent"
+    ),
+    "essays": "write-my-essay-cheap buy-essays-online essay-writing-service cheap-term-papers",
+    "malware": "free-virus-scan-now driver-update-free pc-speed-booster toolbar-installer flash-player-update-free codec-download",
+}
+#: Names of made-up hosts of ordinary sites.
+GOOD_HOSTS = """
+    library news gardener weather university museum recipes traveller townhall science railways history theatre mountains hospital
+    school painter forest maths encyclopedia letters parliament astronomy football carpenter orchestra poems botanics stationery
+    city-council national-archive daily-herald evening-post morning-star local-history open-data river-trust bird-watching
+    chess-club farm-museum organic-farm farmers-market family-farm fire-brigade public-transport bus-timetable airport harbour
+    physics chemistry biology geology medicine-journal health-service nursing pharmacy-school dentist veterinary animal-shelter
+    bookshop publisher printing magazine radio television film-festival photography architecture sculpture ceramics knitting
+    woodwork gardening-tips cooking bakery vineyard restaurant hotel campsite hiking cycling sailing swimming athletics tennis
+    cricket rugby marathon gymnastics software-docs programming databases compilers linux-users electronics robotics engineering
+    bridge-building steelworks textile furniture plumbing insurance savings-bank credit-union accounting law-society court-records
+    police election statistics census economics philosophy theology languages dictionary grammar translation linguistics
+    kindergarten students scholarship research-institute laboratory observatory climate oceanography volcano earthquake
+    folk-music jazz-club piano violin choir opera ballet puppet-theatre comics novels poetry-foundation essayists biography
+    genealogy village parish cathedral monastery castle ruins archaeology antiques stamps coins model-trains aviation
+    linked-data tracking-storms winter-sports adventure advice address-book administration clickwork free-library freedom-press
+    cheddar watchmaker bettina-keller analysis sussex middlesex essex-county
+""".split()
+PATHS = ("/", "/en/12", "/news/2021/05", "/index.html", "/fr/9.html", "/a/401", "/es/77", "/about", "/de/6", "/en/3", "/archive/18")
+
+
+def _labelled(names: list[str], label: int) -> list[tuple[int, str]]:
+    start = ("https://", "http://www.", "https://blog.", "http://", "https://www.", "http://m.", "https://")
+    end = ("example", "example.com", "example.org", "example.net", "test")
+    return [(label, f"{start[i % 7]}{name}.{end[i % 5]}{PATHS[i % 11]}") for i, name in enumerate(names)]
+
+
+#: Labelled URLs to learn from: 1 for those to block, 0 for ordinary sites. Both kinds have the same
+#: prefixes, endings and paths, so only the names tell them apart.
+LABELLED_URLS = (*_labelled(" ".join(BAD_HOSTS.values()).split(), 1), *_labelled(GOOD_HOSTS, 0))
 
 
 @dataclass

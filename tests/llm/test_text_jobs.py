@@ -234,3 +234,14 @@ def test_url_verdicts(spark):
     ]
     odd = [model.score(*url_filter.split_url(u)) >= 0.5 for u in known]
     assert np.mean(np.array(odd) == np.array(labels)) > 0.95
+
+
+def test_url_model_knows_kinds_of_bad_hosts_beyond_its_table():
+    # hosts are made up for this test
+    bad = ["cheap-backlinks.example.net", "the-link-farm.example.org", "email-spammers.example.com", "content-farms.example", "instant-payday-loan.example.com", "replica-rolex.example.net", "casino-bonus.example.org", "free-porn-tube.example"]
+    good = ["gardens.example.net", "the-historian.example.org", "emily-parker.example.com", "farmhouse.example", "institute.example.com", "republic.example.net", "cassini-mission.example.org", "free-church.example"]
+    labels, known = zip(*url_filter.LABELLED_URLS, strict=True)
+    assert not any(host in url for url in known for host in bad + good)
+    model = url_filter.fit([*map(url_filter.split_url, known)], [*labels])
+    blocked = [model.score(host, "/en/7") >= 0.5 for host in bad + good]
+    assert sum(blocked[: len(bad)]) >= 7 and sum(blocked[len(bad) :]) <= 1
