@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.llm.groups import run_numbers, whole_groups
@@ -24,6 +24,12 @@ from skytrace.sources.tables import cut_lineage
 BITS = 18
 #: Bytes of text handled at once; longer texts are cut at line ends.
 CHUNK = 1 << 20
+#: Postings of one word that are compared in one go; those of more frequent words are dealt to tiles.
+TILE = 4096
+#: How many partners per word and tile are tried at first for a line that is still open.
+TRIES = 8
+#: Pairs of postings held at once.
+PAIRS = 1 << 16
 IS_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
 BYTE_CODES = np.random.default_rng(11).integers(1 << 64, size=256, dtype=np.uint64)
 FACTOR = 0x9E3779B97F4A7C15
@@ -121,21 +127,16 @@ def _required(sizes: np.ndarray, threshold: float) -> np.ndarray:
     return np.ceil(threshold / (1 + threshold) * sizes - 1e-9)
 
 
-def _candidates(threshold: float, every: bool):
+def _likeliest(threshold: float):
     """Pairs (late, early) of sets that share a prefix word and pass the filters, from postings
-    sorted by (word, size). Sets are named by their first line. Of each late set that is
-    ``asked`` about, every partner is given, or per word the one whose bits differ least, and
-    whether there are ``more``."""
+    sorted by (word, tile, size). Sets are named by their first line. Of each late set, the
+    partner per word whose bits differ least is given, and whether there are ``more``."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, ["word"]):
+        for rows in whole_groups(batches, ["word", "tile"]):
             doc, number = rows["doc_id"].to_numpy(), rows["line"].to_numpy()
-
-            def named(late: np.ndarray, early: np.ndarray, more: np.ndarray | bool) -> pd.DataFrame:
-                return pd.DataFrame({"late_doc": doc[late], "late_line": number[late], "early_doc": doc[early], "early_line": number[early], "more": more})
-
-            word, size = run_numbers(rows, ["word"]), rows["size"].to_numpy("int64")
-            left, bits, asked = size - rows["place"].to_numpy("int64"), rows["bits"].to_numpy().view(np.uint64), rows["asked"].to_numpy(bool)
+            group, size = run_numbers(rows, ["word", "tile"]), rows["size"].to_numpy("int64")
+            left, bits = size - rows["place"].to_numpy("int64"), rows["bits"].to_numpy().view(np.uint64)
             order = np.lexsort((number, doc))
             rank = np.empty(len(rows), np.int64)
             rank[order] = np.arange(len(rows))
@@ -145,7 +146,7 @@ def _candidates(threshold: float, every: bool):
             while True:
                 i = i[i + ahead < len(rows)]
                 j = i + ahead
-                meet = (word[i] == word[j]) & (size[i] >= threshold * size[j] - 1e-9)
+                meet = (group[i] == group[j]) & (size[i] >= threshold * size[j] - 1e-9)
                 i, j = i[meet], j[meet]
                 if not len(i):
                     break
@@ -153,16 +154,48 @@ def _candidates(threshold: float, every: bool):
                 apart = np.bitwise_count(bits[i] ^ bits[j]).astype(np.int64)  # each differing word changes one bit at most
                 fits = (np.minimum(left[i], left[j]) >= need) & (apart <= size[i] + size[j] - 2 * need)
                 for late, early in ((i[fits], j[fits]), (j[fits], i[fits])):
-                    right = (rank[early] < rank[late]) & asked[late] & ((doc[early] != doc[late]) | (number[early] != number[late]))
+                    right = (rank[early] < rank[late]) & ((doc[early] != doc[late]) | (number[early] != number[late]))
                     late, early = late[right], early[right]
-                    if every and len(late):
-                        yield named(late, early, False)
-                    elif len(late):
-                        met[late] += 1
-                        best[late] = np.minimum(best[late], apart[fits][right] * len(rows) + rank[early])
+                    met[late] += 1
+                    best[late] = np.minimum(best[late], apart[fits][right] * len(rows) + rank[early])
                 ahead += 1
             late = np.flatnonzero(best < none)
-            yield named(late, order[best[late] % len(rows)], met[late] > 1)
+            early = order[best[late] % len(rows)]
+            yield pd.DataFrame({"late_doc": doc[late], "late_line": number[late], "early_doc": doc[early], "early_line": number[early], "more": met[late] > 1})
+
+    return pairs
+
+
+def _next_likeliest(threshold: float, tries: int):
+    """Like ``_likeliest``, but only for the postings that are ``asked`` about, which come last in
+    each (word, band, tile): their next ``tries`` partners after (after_apart, after_doc,
+    after_line), in order of differing bits. ``more`` marks the last one if others follow it."""
+    keys = ["word", "band", "tile"]
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, keys):
+            doc, number, size = (rows[c].to_numpy("int64") for c in ("doc_id", "line", "size"))
+            after, after_doc, after_line = (rows[c].to_numpy("int64") for c in ("after_apart", "after_doc", "after_line"))
+            left, bits, group = size - rows["place"].to_numpy("int64"), rows["bits"].to_numpy().view(np.uint64), run_numbers(rows, keys)
+            asked = rows["asked"].to_numpy(bool)
+            late, early = np.flatnonzero(asked), np.flatnonzero(~asked)
+            first = np.searchsorted(group[early], group[late])
+            many = np.searchsorted(group[early], group[late], "right") - first
+            for some in np.split(np.arange(len(late)), np.flatnonzero(np.diff(np.cumsum(many) // PAIRS)) + 1):
+                n = many[some]
+                i, j = np.repeat(late[some], n), early[np.arange(n.sum()) + np.repeat(first[some] - np.cumsum(n) + n, n)]
+                need = _required(size[i] + size[j], threshold)
+                apart = np.bitwise_count(bits[i] ^ bits[j]).astype(np.int64)
+                fits = (np.minimum(size[i], size[j]) >= threshold * np.maximum(size[i], size[j]) - 1e-9) & (np.minimum(left[i], left[j]) >= need)
+                fits &= (apart <= size[i] + size[j] - 2 * need) & ((doc[j] < doc[i]) | (doc[j] == doc[i]) & (number[j] < number[i]))
+                fits &= (apart > after[i]) | (apart == after[i]) & ((doc[j] > after_doc[i]) | (doc[j] == after_doc[i]) & (number[j] > after_line[i]))
+                i, j, apart = i[fits], j[fits], apart[fits]
+                order = np.lexsort((number[j], doc[j], apart, i))
+                i, j, apart = i[order], j[order], apart[order]
+                nth = np.arange(len(i)) - np.searchsorted(i, i)
+                more = (nth == tries - 1) & (np.searchsorted(i, i, "right") > np.arange(len(i)) + 1)
+                found = pd.DataFrame({"late_doc": doc[i], "late_line": number[i], "early_doc": doc[j], "early_line": number[j], "apart": apart, "more": more})
+                yield found[nth < tries]
 
     return pairs
 
@@ -221,22 +254,55 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
         shared = F.size(F.array_intersect("late", "early"))
         return pairs.join(late, late_key).join(early, early_key).where(shared >= threshold * (F.size("late") + F.size("early") - shared) - 1e-9)
 
-    def candidates(postings: DataFrame, every: bool) -> DataFrame:
-        schema = "late_doc long, late_line int, early_doc long, early_line int, more boolean"
-        return postings.repartition("word").sortWithinPartitions("word", "size").mapInPandas(_candidates(threshold, every), schema)
-
-    # Of many partners the likeliest of each word are tried first; sets that match none of them
-    # are compared with all of theirs.
-    pairs = candidates(postings.withColumn("asked", F.lit(True)), False).groupBy(*late_key, *early_key).agg(F.max("more").alias("more"))
-    pairs = cut_lineage(spark, pairs, "line-pairs")
+    # Of many partners the likeliest of each word are tried first, for frequent words those in the
+    # same tile.
+    large = postings.groupBy("word").agg(F.ceil(F.count("*") / TILE).alias("parts")).where("parts > 1")
+    large = cut_lineage(spark, large, "frequent-words")
+    part = F.xxhash64("doc_id", "line")
+    tiled = postings.join(large, "word", "left").withColumn("tile", F.coalesce(F.pmod(part, "parts"), F.lit(0))).drop("parts")
+    pairs = tiled.repartition("word", "tile").sortWithinPartitions("word", "tile", "size").mapInPandas(_likeliest(threshold), "late_doc long, late_line int, early_doc long, early_line int, more boolean")
+    pairs = cut_lineage(spark, pairs.groupBy(*late_key, *early_key).agg(F.max("more").alias("more")), "line-pairs")
     late = cut_lineage(spark, alike(pairs).select(*late_key).distinct(), "late-lines")
-    still = pairs.where("more").select(*late_key).distinct().join(late, late_key, "left_anti").select(F.col("late_doc").alias("doc_id"), F.col("late_line").alias("line"), F.lit(True).alias("asked"))
-    still = cut_lineage(spark, still, "open-lines")
-    if not still.isEmpty():
-        near = cut_lineage(spark, postings.join(still, ["doc_id", "line"], "left_semi").select("word").distinct(), "open-words")  # partners share one of these
-        again = postings.join(near, "word", "left_semi").join(still, ["doc_id", "line"], "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
-        again = cut_lineage(spark, candidates(again, True).distinct(), "line-pairs")
-        late = late.union(alike(again).select(*late_key).distinct())
+
+    def next_pairs(still: DataFrame, tries: int) -> DataFrame:
+        """The next partners of the open sets, among all postings of their words. Each open
+        posting meets only the sizes that can still match from its place on."""
+        def band(size: Column) -> Column:
+            return F.floor(16 * F.log(size)).cast("int")
+
+        size, rest = F.col("size"), F.col("size") - F.col("place")
+        least = F.ceil(threshold * size - 1e-9)
+        most = F.least(F.floor(size / threshold + 1e-9), F.floor(rest * ((1 + threshold) / threshold) - size + 1e-6))
+        asked = postings.join(still, ["doc_id", "line"]).where(most >= least).withColumn("band", F.explode(F.sequence(band(least), band(most))))
+        asked = cut_lineage(spark, asked, "open-postings")
+        early = postings.withColumn("band", band(size)).join(asked.select("word", "band").distinct(), ["word", "band"], "left_semi")
+        # only frequent words can fill several tiles: each part of the open postings meets each part of the others
+        parts = [x.join(large, "word", "left_semi").groupBy("word", "band").agg(F.ceil(F.count("*") / TILE).alias(n)) for x, n in ((asked, "lates"), (early, "earlies"))]
+        parts = cut_lineage(spark, parts[0].join(parts[1], ["word", "band"]).where("lates > 1 or earlies > 1"), "tiles")
+        lates, earlies = F.coalesce("lates", F.lit(1)), F.coalesce("earlies", F.lit(1))
+        asked = asked.join(parts, ["word", "band"], "left").withColumn("tile", F.explode(F.transform(F.sequence(F.lit(0), earlies - 1), lambda k: k * lates + F.pmod(part, lates))))
+        early = early.join(parts, ["word", "band"], "left").withColumn("tile", F.explode(F.transform(F.sequence(F.lit(0), lates - 1), lambda k: F.pmod(part, earlies) * lates + k)))
+        early = early.select("*", *(F.lit(0).alias(c) for c in ("after_apart", "after_doc", "after_line")))
+        rows = asked.withColumn("asked", F.lit(True)).unionByName(early.withColumn("asked", F.lit(False))).drop("lates", "earlies")
+        rows = rows.repartition("word", "band", "tile").sortWithinPartitions("word", "band", "tile", "asked")
+        return rows.mapInPandas(_next_likeliest(threshold, tries), "late_doc long, late_line int, early_doc long, early_line int, apart int, more boolean")
+
+    # Sets that match none of them go on to their next partners, until one matches or none is left.
+    still = pairs.where("more").select(F.col("late_doc").alias("doc_id"), F.col("late_line").alias("line"))
+    still = still.union(postings.join(large, "word", "left_semi").select("doc_id", "line")).distinct()
+    still = still.select("*", F.lit(-1).alias("after_apart"), F.lit(0).cast("long").alias("after_doc"), F.lit(0).alias("after_line"))
+    found, tries = late, TRIES
+    while True:
+        still = cut_lineage(spark, still.join(found.toDF("doc_id", "line"), ["doc_id", "line"], "left_anti"), "open-lines")
+        if still.isEmpty():
+            break
+        pairs = cut_lineage(spark, next_pairs(still, tries), "line-pairs")
+        found = cut_lineage(spark, alike(pairs.select(*late_key, *early_key).distinct()).select(*late_key).distinct(), "late-lines")
+        late = late.union(found)
+        # a word or tile with more partners has been searched up to the last one it gave
+        still = pairs.where("more").groupBy(F.col("late_doc").alias("doc_id"), F.col("late_line").alias("line")).agg(F.min(F.struct("apart", "early_doc", "early_line")).alias("after"))
+        still = still.select("doc_id", "line", F.col("after.apart").alias("after_apart"), F.col("after.early_doc").alias("after_doc"), F.col("after.early_line").alias("after_line"))
+        tries *= 8
     late = late.select(F.col("late_doc").alias("first_doc"), F.col("late_line").alias("first_line"), F.lit(True).alias("late"))
     starts = first.select("words", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line")).join(late, ["first_doc", "first_line"], "left")
     copy = (F.col("doc_id") != F.col("first_doc")) | (F.col("line") != F.col("first_line"))

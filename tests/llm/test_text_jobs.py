@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AccumulatorParam
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -22,6 +23,14 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, score double, sequence_id string, rank string"  # the last three names clash with results
 
 
+class Largest(AccumulatorParam):
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
 def made_up_texts() -> list[str | None]:
     rng = random.Random(4)
     words = [f"{a}{b}{c}" for a in ("to", "ré", "mi") for b in ("la", "ße", "no") for c in ("n", "ts", "")]
@@ -121,6 +130,38 @@ def test_short_lines_repeat_too(spark):
     assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(1, 0), (2, 1), (4, 0)}
 
 
+def test_lines_of_a_frequent_word_meet_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE", 8)
+    monkeypatch.setattr(line_dedup, "TRIES", 1)
+    likeliest = line_dedup._likeliest
+
+    def watched(threshold):
+        pairs = likeliest(threshold)
+
+        def run(batches):
+            for rows in batches:
+                most.add(int(rows.groupby(["word", "tile"]).size().max()) if len(rows) else 0)
+                yield from pairs(iter([rows]))
+
+        return run
+
+    most = spark.sparkContext.accumulator(0, Largest())
+    monkeypatch.setattr(line_dedup, "_likeliest", watched)
+    rng = random.Random(6)
+    names, fixed = [f"n{i}" for i in range(60)], "this page was last changed by our staff on".split()
+    lines = [" ".join([*fixed[: rng.randint(6, 9)], *rng.sample(names, rng.randint(1, 3))]) for _ in range(200)]
+    want, earlier = set(), []
+    for i, line in enumerate(lines):
+        words = {*line.split()}
+        if any(len(words & w) >= 0.8 * len(words | w) for w in earlier):
+            want.add((i, 0))
+        earlier.append(words)
+    docs = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == want
+    assert 20 < len(want) < 190
+    assert 0 < most.value < 30
+
+
 def test_packing_holds_every_token_once(docs, none, texts):
     spec = tokenizer_json("word_bpe_49k.json")
     library = Tokenizer.from_str(spec)
