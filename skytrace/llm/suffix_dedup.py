@@ -3,7 +3,7 @@
 A window of WINDOW bytes goes if the same bytes also start earlier. Equal windows contain the
 same anchor (the place of the smallest hash of CORE bytes in them), so texts only need to be
 compared around anchors that occur more than once. There, a suffix array brings equal windows
-together."""
+together, or their hashes if an anchor has too many surroundings for one array."""
 
 import hashlib
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from skytrace.llm.groups import run_numbers, whole_groups
 from skytrace.llm.suffixes import suffix_array
@@ -24,6 +24,8 @@ CORE = 32
 REACH = WINDOW - CORE
 #: Passages are gathered up to about this many bytes for one suffix array.
 BLOCK = 200_000
+#: Anchors with more different surroundings than this have their windows compared by hash.
+MANY = BLOCK // (REACH + WINDOW)
 
 
 def _utf8(text: str | None) -> bytes:
@@ -77,13 +79,41 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows sorted by (core, around, doc_id, at): keep those that were seen before (``again``)
-    and the first of each surroundings where a core has several."""
-    for rows in whole_groups(batches, ["core"]):
-        rows = rows.drop_duplicates(["core", "around", "doc_id", "at"], ignore_index=True)
-        first = ~rows.duplicated(["core", "around"])
-        again = rows["again"] | ~first
-        several = (first & ~rows["again"]).groupby(run_numbers(rows, ["core"])).transform("sum") > 1
-        yield rows[again | several].assign(again=again)[["core", "doc_id", "at", "again"]]
+    and the first of each surroundings where a core has several. Only the last row and the first
+    of its core are held, however many rows a core has."""
+    columns = ["core", "around", "doc_id", "at"]
+    last, lone = None, None  # the row before, and the new surroundings before if its core had no others yet
+    core = None  # of the new surroundings before
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
+        same, seen = rows.duplicated(columns).to_numpy(), rows.duplicated(["core", "around"]).to_numpy()
+        rows = rows.assign(again=rows["again"].to_numpy(bool) | seen)
+        if last is not None:
+            rows, same = rows[1:], same[1:]
+        last = batch[-1:]
+        rows = rows[~same]
+        yield rows.loc[rows["again"], ["core", "doc_id", "at", "again"]]
+        new = rows.loc[~rows["again"], ["core", "doc_id", "at", "again"]]
+        if not len(new):
+            continue
+        cores = new["core"].to_numpy()
+        if lone is not None and cores[0] == core:
+            yield lone
+        before = np.r_[core is not None and cores[0] == core, cores[1:] == cores[:-1]]
+        several = before | np.r_[cores[1:] == cores[:-1], False]
+        yield new[several]
+        core, lone = cores[-1], None if several[-1] else new[-1:]
+
+
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Start and hash of every window in the passages."""
+    for rows in batches:
+        for some in np.array_split(np.arange(len(rows)), len(rows) // 1000 + 1):
+            part = rows.iloc[some]
+            found = [(doc, start + k, xxh3_128_digest(x[k : k + WINDOW])) for doc, start, x in zip(part["doc_id"], part["start"], part["passage"], strict=True) for k in range(len(x) - WINDOW + 1)]
+            yield pd.DataFrame(found, columns=["doc_id", "start", "window"])
 
 
 def repeated_windows(passages: list[bytes], doc: np.ndarray, start: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -165,15 +195,26 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = cut_lineage(spark, found, "anchors")
     known = found.where("again").select("doc_id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + WINDOW).alias("end"))
 
-    passages = found.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("core", "at")).alias("anchors"))  # a few per text
-    passages = (
-        texts.join(passages, "doc_id")
-        .select("doc_id", F.encode("text", "utf-8").alias("data"), F.explode("anchors").alias("a"))
-        .select("doc_id", "a.core", F.greatest(F.col("a.at") - REACH, F.lit(0)).alias("start"), F.col("a.at").alias("at"), "data")
-        .select("doc_id", "core", "start", (F.col("at") - F.col("start")).alias("before"), F.expr("substring(data, cast(start + 1 as int), cast(at - start as int) + %d)" % WINDOW).alias("passage"))
-    )
-    compared = passages.repartition("core").sortWithinPartitions("core", "doc_id", "start").mapInPandas(_compare, "doc_id long, start long, end long")
-    return known.unionByName(compared)
+    def passages(anchors: DataFrame) -> DataFrame:
+        anchors = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("core", "at")).alias("anchors"))  # a few per text
+        return (
+            texts.join(anchors, "doc_id")
+            .select("doc_id", F.encode("text", "utf-8").alias("data"), F.explode("anchors").alias("a"))
+            .select("doc_id", "a.core", F.greatest(F.col("a.at") - REACH, F.lit(0)).alias("start"), F.col("a.at").alias("at"), "data")
+            .select("doc_id", "core", "start", (F.col("at") - F.col("start")).alias("before"), F.expr("substring(data, cast(start + 1 as int), cast(at - start as int) + %d)" % WINDOW).alias("passage"))
+        )
+
+    new = found.where("not again")
+    frequent = cut_lineage(spark, new.groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > MANY).select("core"), "frequent-anchors")
+    compared = passages(new.join(frequent, "core", "left_anti")).repartition("core").sortWithinPartitions("core", "doc_id", "start").mapInPandas(_compare, "doc_id long, start long, end long")
+    spans = known.unionByName(compared)
+    if frequent.isEmpty():
+        return spans
+    windows = passages(new.join(frequent, "core", "left_semi")).select("doc_id", "start", "passage").mapInPandas(_windows, "doc_id long, start long, window binary")
+    windows = cut_lineage(spark, windows, "windows")
+    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first")
+    later = windows.join(first, "window").where(F.struct("doc_id", "start") != F.col("first"))
+    return spans.unionByName(later.select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
 
 
 def _cut_rows(text: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.accumulators import AccumulatorParam
 from sentencepiece import SentencePieceProcessor
@@ -67,7 +68,8 @@ def test_suffix_array_is_sorted():
         assert suffix_array(np.array(s, np.int64)).tolist() == sorted(range(len(s)), key=lambda i: s[i:])
 
 
-def test_repeated_windows_go(docs, none, texts):
+def without_repeats(texts):
+    """Bytes, removed bytes and runs, and hash of what is left of each text, window by window."""
     seen, want = set(), {}
     for i, x in enumerate(texts):
         data = (x or "").encode()
@@ -77,12 +79,55 @@ def test_repeated_windows_go(docs, none, texts):
             seen.add(data[p : p + 100])
         left = np.frombuffer(data, np.uint8)[~gone].tobytes()
         want[i] = (len(data), int(gone.sum()), int((np.diff(np.r_[0, gone.astype(int)]) == 1).sum()), hashlib.sha256(left).hexdigest())
+    return want
+
+
+def test_repeated_windows_go(docs, none, texts):
+    want = without_repeats(texts)
     got = {r.doc_id: tuple(r.cut)[:4] for r in suffix_dedup.remove_repeats(docs).collect()}
     assert got == want
     assert sum(w[1] for w in want.values()) > 500
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_a_frequent_phrase_is_not_compared_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MANY", 10)
+    most, compare = spark.sparkContext.accumulator(0, Largest()), suffix_dedup._compare
+
+    def watched(batches):
+        for rows in batches:
+            most.add(int(rows.groupby("core").size().max()) if len(rows) else 0)
+            yield from compare(iter([rows]))
+
+    monkeypatch.setattr(suffix_dedup, "_compare", watched)
+    rng = random.Random(8)
+    footer = "This page may be copied as long as its source is named and nothing is changed in it; ask us."
+    texts = []
+    for i in range(120):
+        before, after = ("".join(rng.choices("abcdefgh ", k=150)) for _ in range(2))
+        texts.append(f"{before}{'Note: ' * (i % 3 == 0)}{footer}{' Thanks!' * (i % 4 == 0)}{after}")
+    want = without_repeats(texts)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: tuple(r.cut)[:4] for r in suffix_dedup.remove_repeats(docs).collect()} == want
+    assert 20 < sum(w[1] > 0 for w in want.values()) < 110
+    assert most.value <= 10
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 1000])
+def test_repeated_anchors_are_found_across_batches(size):
+    rng = random.Random(size)
+    rows = pd.DataFrame(sorted((rng.randrange(60), rng.randrange(3), rng.randrange(4), rng.randrange(2)) for _ in range(150)), columns=["core", "around", "doc_id", "at"]).assign(again=False)
+    kinds = rows.groupby("core")["around"].nunique()
+    want, seen = set(), set()
+    for core, around, doc, at in dict.fromkeys(rows[["core", "around", "doc_id", "at"]].itertuples(index=False, name=None)):
+        again = (core, around) in seen
+        seen.add((core, around))
+        if again or kinds[core] > 1:
+            want.add((core, around, doc, at, again))
+    got = pd.concat(suffix_dedup._repeats(rows[i : i + size] for i in range(0, len(rows), size)))
+    assert sorted(got.itertuples(index=False, name=None)) == sorted((c, d, a, g) for c, _, d, a, g in want)
+
+
 def test_simhash_groups(docs, none, texts):
     prints = []
     for x in texts:
