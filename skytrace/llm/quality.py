@@ -68,12 +68,11 @@ class TargetRatio:
         return float(self.ratio[grams].mean()) if len(grams) else 0.0
 
 
-def fit_ratio(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", max_trusted: int = 20_000) -> TargetRatio:
-    """Count the n-grams of every document, and of the trusted ones among them: at most
-    ``max_trusted`` rows with label 1, picked by a hash of the key."""
-    trusted = labels.where(F.col(label) == 1).select(F.col(key).alias("key")).where("key is not null").distinct()
-    trusted = trusted.orderBy(F.xxhash64("key"), "key").limit(max_trusted).withColumn("trusted", F.lit(True))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(trusted), "key", "left")
+def fit_ratio(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> TargetRatio:
+    """Count the n-grams of every document, and of the trusted ones among them: all with
+    label 1."""
+    trusted = labels.where(F.col(label) == 1).select(F.col(key).alias("key")).where("key is not null").distinct().withColumn("trusted", F.lit(True))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(trusted, "key", "left")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((2, 1 << BITS), np.int64)

@@ -290,6 +290,18 @@ def test_quality_ratio_tells_junk_from_trusted_text(spark):
     assert model.score(None) == model.score("") == 0
 
 
+def test_quality_ratio_counts_every_trusted_text(spark):
+    texts = [f"river {i * 7919 % 100003}" for i in range(21_000)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    counts = np.zeros(1 << quality.BITS)
+    for x in texts:
+        np.add.at(counts, quality.ngram_buckets(x, quality.SIZES, quality.BITS), 1)
+    corpus = (counts + 1) / (counts + 1).sum()
+    good = (counts + quality.PRIOR * corpus) / (counts.sum() + quality.PRIOR)
+    model = quality.fit_ratio(docs, docs.selectExpr("doc_id", "1 as quality"))
+    assert np.allclose(model.ratio, np.log(good / corpus), atol=1e-6)
+
+
 def test_toxicity_on_held_out_and_misspelt_words():
     # insults and texts are made up for this test
     rng = random.Random(3)
