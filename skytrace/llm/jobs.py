@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm import fingerprints, line_dedup, packing, pieces, quality, simhash, suffix_dedup, token_counts, toxicity, url_filter
+from skytrace.llm import fingerprints, line_dedup, minhash, packing, pieces, quality, ranking, simhash, suffix_dedup, token_counts, toxicity, url_filter
 from skytrace.llm.neighbours import with_next_text
 from skytrace.llm.tokens import tokenizer_json
 from skytrace.sources.tables import read_table
@@ -103,3 +103,15 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur earlier in the corpus."""
     docs = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
+
+
+def document_shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those that share four fifths of their word pairs, and whether
+    the document is the one to keep."""
+    groups = minhash.near_duplicate_sets(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for every benchmark item, to find leaked test material."""
+    return ranking.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
