@@ -13,6 +13,7 @@ MS_TO_FT_MIN = 196.85
 # Standard-atmosphere constants: sea-level pressure (hPa), lapse rate (K/m), sea-level
 # temperature (K), gravity (m/s2), molar mass of air (kg/mol) and the gas constant.
 P0_HPA = 1013.25
+TROPOPAUSE_K = 216.65
 LAPSE = 0.0065
 T0_K = 288.15
 G0 = 9.80665
@@ -74,6 +75,12 @@ def altitude_to_pressure(altitude_m, r_gas: float = R_GAS) -> Column:
     return P0_HPA * F.pow(1.0 - LAPSE * _c(altitude_m) / T0_K, F.lit(exponent))
 
 
+def air_density(altitude_m) -> Column:
+    """Density (kg/m3) of the standard atmosphere, isothermal above the tropopause."""
+    kelvin = F.greatest(T0_K - LAPSE * _c(altitude_m), F.lit(TROPOPAUSE_K))
+    return 100.0 * altitude_to_pressure(altitude_m) * M_AIR / (R_GAS * kelvin)
+
+
 def altitude_to_pressure_rounded(altitude_m) -> Column:
     """Pressure with the rounded gas constant, rounded half-even to a whole hPa."""
     return F.rint(altitude_to_pressure(altitude_m, R_GAS_ROUNDED_FORM)).cast("int")

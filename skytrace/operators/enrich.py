@@ -131,6 +131,19 @@ def enrich_engine_characteristics(df: DataFrame, engine_params: DataFrame) -> Da
     return df.join(dim, F.col("engine_type") == F.col("_et"), "left").drop("_et")
 
 
+def enrich_engine_ratings(df: DataFrame, engine_ratings: DataFrame) -> DataFrame:
+    """Add the certified thrust, fuel flows and hydrocarbon indices of engine_type."""
+    dim = bounded_broadcast(engine_ratings.withColumnRenamed("engine_type", "_et"))
+    return df.join(dim, F.col("engine_type") == F.col("_et"), "left").drop("_et")
+
+
+def enrich_drag(df: DataFrame, aircraft_drag: DataFrame, type_col="aircraft_type") -> DataFrame:
+    """Add the wing area and drag polar of the aircraft type."""
+    dim = bounded_broadcast(aircraft_drag.groupBy(type_key("aircraft_type").alias("_tk")).agg(
+        F.min_by(F.struct("wing_area_m2", "cd0", "k"), "aircraft_type").alias("_polar")))
+    return df.join(dim, type_key(type_col) == F.col("_tk"), "left").select(*df.columns, "_polar.*")
+
+
 def supported_types(df: DataFrame, aircraft_engines: DataFrame, code="aircraft_icao_code") -> DataFrame:
     """Per aircraft type key of df (null included): whether engine data exist and the row count."""
     known = bounded_broadcast(aircraft_engines.select(type_key("aircraft_type").alias("_tk")).distinct()

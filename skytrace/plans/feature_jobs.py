@@ -185,19 +185,21 @@ def recent_keys_lookup(spark: SparkSession, root: str, now_s: int = NOW_S, minut
     return current_rows(filters.recent(rows, now_s, minutes))
 
 
-def validated_requests(spark: SparkSession, root: str) -> DataFrame:
+def validate_requests(requests: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Prediction requests with their route normalised: allowed when its route key (lower
     case, no white space at the ends or next to a dash) equals that of an allowed route, and
     then spelled as the allowlist spells it; otherwise the request text unchanged."""
-    req = read_table(spark, root, "route_requests")
-    allow = enrich.bounded_broadcast(read_table(spark, root, "route_allowlist")
-                                     .groupBy(route_key(F.col("route")).alias("_rk"))
+    allow = enrich.bounded_broadcast(allowlist.groupBy(route_key(F.col("route")).alias("_rk"))
                                      .agg(F.min("route").alias("_allowed")))
-    j = req.join(allow, route_key(F.col("route")) == F.col("_rk"), "left")
-    return j.select(*[c for c in req.columns if c != "route"],
+    j = requests.join(allow, route_key(F.col("route")) == F.col("_rk"), "left")
+    return j.select(*[c for c in requests.columns if c != "route"],
                     F.coalesce(F.col("_allowed"), F.col("route")).alias("route"),
                     F.col("_allowed").isNotNull().alias("allowed"))
 
 
+def validated_requests(spark: SparkSession, root: str) -> DataFrame:
+    return validate_requests(read_table(spark, root, "route_requests"), read_table(spark, root, "route_allowlist"))
+
+
 def route_request_validation(spark: SparkSession, root: str) -> DataFrame:
     return validated_requests(spark, root).select("request_id", "route", "allowed")

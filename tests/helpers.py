@@ -8,7 +8,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["feed_records", "flight_messages", "flight_weather_rows", "weather_grid", "route_requests", "airports",
-          "airlines", "aircraft_types", "engine_params", "aircraft_engines", "route_allowlist"]
+          "airlines", "aircraft_types", "engine_params", "aircraft_engines", "aircraft_drag", "engine_ratings",
+          "route_allowlist"]
 
 
 def data_dir(name: str) -> str:
