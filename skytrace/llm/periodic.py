@@ -14,6 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytrace.operators.enrich import BROADCAST_MAX_ROWS
+from skytrace.sources.tables import cut_lineage
+
 #: A run repeats at least this often, and has at least this many words.
 LEAST_REPEATS, LEAST_WORDS = 3, 24
 #: Words that must recur at a tile's boundary; the periods of the first octave. Every run holds
@@ -112,8 +115,7 @@ def periodic_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Null and empty texts have no runs."""
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     kind = dict(docs.dtypes)["doc_id"]
-    cut = docs.mapInPandas(tiles, f"doc_id {kind}, low int, high int, start long, boundary long, words array<int>")
-    pieces = cut.mapInPandas(solve, f"doc_id {kind}, period long, first long, last long")
+    pieces = docs.mapInPandas(lambda batches: solve(tiles(batches)), f"doc_id {kind}, period long, first long, last long")
     order = Window.partitionBy("doc_id", "period").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     pieces = pieces.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
@@ -125,9 +127,12 @@ def periodic_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     return runs.select(F.col("doc_id").alias(key), "start", "length", "period")
 
 
-def runs_by_document(runs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """(key, runs): each document's runs in one array, by start, then period."""
-    return runs.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
+def with_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with their runs in a column ``runs``: an array by start, then period; null for
+    none. Texts stay where they are as long as there are few enough runs to send to them."""
+    runs = cut_lineage(docs.sparkSession, periodic_runs(docs, key, text), "runs")
+    arrays = runs.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
+    return docs.join(F.broadcast(arrays) if runs.count() <= BROADCAST_MAX_ROWS else arrays, key, "left")
 
 
 def collapsed(text: Column | str, runs: Column | str) -> Column:
