@@ -6,8 +6,8 @@ the next signature coordinate. Two permutations thus do the work of hundreds. Ba
 coordinates bring likely pairs together, and every link is confirmed on the full sets.
 
 Groups of any size stay linear. Equal sets are one node. The other members of a band's bucket are
-first checked against one of them; what that leaves unconnected is compared in bounded tiles, and
-only between different components."""
+first checked against one of them. What that leaves apart is compared in bounded tiles, and only
+between different components."""
 
 from collections.abc import Callable, Iterator
 
@@ -19,6 +19,7 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from skytrace.llm.components import connected_components
 from skytrace.llm.groups import run_numbers, whole_groups
+from skytrace.llm.simhash import local_components
 from skytrace.operators.enrich import bounded_broadcast
 from skytrace.sources.tables import cut_lineage
 
@@ -26,7 +27,7 @@ from skytrace.sources.tables import cut_lineage
 #: eight million times.
 ROWS, BANDS = 5, 40
 COORDINATES = ROWS * BANDS
-#: Rows of one bucket that are compared in one go, on each side.
+#: Signatures of one bucket that are compared in one go, on each side; of full sets a quarter.
 TILE = 1024
 #: Pairs whose signatures are compared at a time.
 PAIRS = 65_536
@@ -111,48 +112,78 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b").distinct()
 
 
-def _likeliest(most: int, least: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """For each two components that meet in the tiles at hand, the ``most`` pairs whose signatures
-    agree best, if in ``least`` coordinates at least, and whether there are more."""
+def _alike(rows: pd.DataFrame, component: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows from both sides of a tile that are of different components and may be similar
+    enough by their sizes and signatures, and in how many coordinates they agree, in batches."""
+    share = percent / 100
+    least = COORDINATES * share - 5 * (COORDINATES * share * (1 - share)) ** 0.5
+    tile, side, size = run_numbers(rows, ["bucket", "tile"]), rows["side"].to_numpy(), rows["n_shingles"].to_numpy()
+    coordinates = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, COORDINATES)
+    left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    start = np.searchsorted(tile[right], tile[left])
+    count = np.searchsorted(tile[right], tile[left], "right") - start
+    for some in np.split(np.arange(len(left)), np.flatnonzero(np.diff(np.cumsum(count) // PAIRS)) + 1):
+        n = count[some]
+        i = np.repeat(left[some], n)
+        j = right[np.repeat(start[some] - np.cumsum(n) + n, n) + np.arange(len(i))]
+        able = (component[i] != component[j]) & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
+        i, j = i[able], j[able]
+        agree = (coordinates[i] == coordinates[j]).sum(axis=1)
+        near = agree >= least
+        yield i[near], j[near], agree[near]
+
+
+def _likely_links(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Links that connect all members of a tile whose signatures are alike enough, one a member
+    at most."""
+
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, ["bucket", "tile"]):
+            pairs = _alike(rows, pd.factorize(rows["component"])[0], percent)
+            root = local_components(len(rows), ((i, j) for i, j, _ in pairs))
+            linked = np.flatnonzero(root != np.arange(len(rows)))
+            yield pd.DataFrame({"a": rows["node"].to_numpy()[root[linked]], "b": rows["node"].to_numpy()[linked]})
+
+    return connect
+
+
+def _sure_links(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Links between components in a tile, confirmed on the full sets. The likeliest pairs come
+    first, and once two components are linked their other pairs need no look."""
 
-    def compare_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["bucket", "tile"]):
-            tile, side = run_numbers(rows, ["bucket", "tile"]), rows["side"].to_numpy()
-            component, size = pd.factorize(rows["component"])[0], rows["n_shingles"].to_numpy()
-            coordinates = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, COORDINATES)
-            left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-            start = np.searchsorted(tile[right], tile[left])
-            count = np.searchsorted(tile[right], tile[left], "right") - start
-            found = []
-            for some in np.split(np.arange(len(left)), np.flatnonzero(np.diff(np.cumsum(count) // PAIRS)) + 1):
-                n = count[some]
-                i = np.repeat(left[some], n)
-                j = right[np.repeat(start[some] - np.cumsum(n) + n, n) + np.arange(len(i))]
-                able = (component[i] != component[j]) & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
-                i, j = i[able], j[able]
-                agree = (coordinates[i] == coordinates[j]).sum(axis=1)
-                found.append(np.stack([i, j, agree])[:, agree >= least])
-            i, j, agree = np.concatenate(found, axis=1)
-            node = rows["node"].to_numpy()
-            pairs = pd.DataFrame({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "agree": agree, "from": np.minimum(component[i], component[j]), "to": np.maximum(component[i], component[j])})
-            pairs = pairs.drop_duplicates(["a", "b"]).sort_values("agree", ascending=False, kind="stable")
-            groups = pairs.groupby(["from", "to"])["agree"]
-            pairs["more"] = groups.transform("size") > most
-            yield pairs.loc[groups.cumcount() < most, ["a", "b", "more"]]
-
-    return compare_tiles
-
-
-def _open_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of buckets that hold several components, dealt to tiles of bounded size in which
-    every two of different components meet.
+            component, sets, links = pd.factorize(rows["component"])[0], rows["shingles"].to_numpy(), []
+            for i, j, agree in _alike(rows, component.copy(), percent):
+                order = np.argsort(-agree, kind="stable")
+                i, j, at = i[order], j[order], 0
+                while at < len(i):
+                    a, b = i[at], j[at]
+                    at += 1
+                    if component[a] == component[b]:
+                        continue
+                    common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+                        links.append((a, b))
+                        component[component == component[b]] = component[a]
+                        open_ = component[i[at:]] != component[j[at:]]
+                        i, j, at = i[at:][open_], j[at:][open_], 0
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pd.DataFrame({"a": rows["node"].to_numpy()[a], "b": rows["node"].to_numpy()[b]})
+
+    return confirm
+
+
+def _open_tiles(members: DataFrame, components: DataFrame, size: int) -> DataFrame:
+    """Members (bucket, node) of buckets that hold several components, dealt to tiles of about
+    ``size`` rows a side in which every two of different components meet.
 
     The bucket's largest component is met by the others only, so a bucket with one large and some
     small ones costs no more than its size."""
     named = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     counts = named.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = counts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("kinds")).where("kinds > 1")
-    buckets = buckets.select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("main.n") / TILE).cast("int").alias("mains"), F.ceil((F.col("n") - F.col("main.n")) / TILE).cast("int").alias("rests"))
+    buckets = buckets.select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("main.n") / size).cast("int").alias("mains"), F.ceil((F.col("n") - F.col("main.n")) / size).cast("int").alias("rests"))
     rows = named.join(buckets, "bucket")
     hashed = F.xxhash64("node")
     own = F.pmod(hashed, F.when(F.col("component") == F.col("main"), F.col("mains")).otherwise(F.col("rests"))).cast("int")
@@ -183,22 +214,19 @@ def set_links(docs: DataFrame, nodes: DataFrame, shingle: int, percent: int) ->
     # each node against the member that most of its buckets begin with
     stars = members.where("first <> node").groupBy("node", "first").agg(F.count("*").alias("n"))
     stars = stars.groupBy("node").agg(F.max(F.struct("n", "first")).alias("best")).select(F.col("best.first").alias("a"), F.col("node").alias("b"))
-    tried = cut_lineage(spark, stars, "tried-pairs")
-    links = cut_lineage(spark, confirmed(tried, sets, percent), "links")
-    similar = percent / 100
-    least = int(COORDINATES * similar - 6 * (COORDINATES * similar * (1 - similar)) ** 0.5)
-    most = 8
-    while True:
-        tiles = _open_tiles(members, connected_components(links)).join(nodes.select("node", "n_shingles", "signature"), "node")
-        tiles = tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "side")
-        pairs = tiles.mapInPandas(_likeliest(most, least, percent), "a binary, b binary, more boolean")
-        pairs = cut_lineage(spark, pairs.groupBy("a", "b").agg(F.max("more").alias("more")), "likely-pairs")
-        new = pairs.join(tried, ["a", "b"], "left_anti").select("a", "b")
-        links = cut_lineage(spark, links.unionByName(confirmed(new, sets, percent)), "links")
-        if pairs.where("more").isEmpty():
-            return links
-        tried = cut_lineage(spark, tried.unionByName(new), "tried-pairs")
-        most *= 8
+    links = cut_lineage(spark, confirmed(stars, sets, percent), "links")
+
+    def compare(members: DataFrame, size: int, data: DataFrame, how: Callable) -> DataFrame:
+        tiles = _open_tiles(members, components, size).join(data, "node").repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "side")
+        return cut_lineage(spark, tiles.mapInPandas(how(percent), "a binary, b binary"), "links")
+
+    # what is still apart: signatures tell which members may belong together, and only there the
+    # full sets are compared
+    components = cut_lineage(spark, connected_components(links), "components")
+    signed = nodes.select("node", "n_shingles", "signature")
+    families = connected_components(compare(members.select("bucket", "node"), TILE, signed, _likely_links))
+    families = cut_lineage(spark, families.withColumnRenamed("component", "bucket"), "families")
+    return links.unionByName(compare(families, TILE // 4, signed.join(sets, "node"), _sure_links))
 
 
 def near_duplicate_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 2, percent: int = 80) -> DataFrame:
