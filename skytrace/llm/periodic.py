@@ -86,24 +86,31 @@ def tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pieces of runs in each tile: (doc_id, period, first, last), where each word from first to
-    before last is equal to the one a period further on."""
+    """Pieces of runs in each tile: (doc_id, period, first, last, begins, ends), where each word from
+    first to before last is equal to the one a period further on. A piece begins or ends the run
+    unless the tile's edge cuts it off there."""
     for batch in batches:
         found = []
         for doc_id, low, high, start, boundary, words in batch[["doc_id", "low", "high", "start", "boundary", "words"]].itertuples(index=False):
             words = words.tolist()
             step = max(FIRST, high // 2)
             ahead = z_function(words[boundary:])
+            # a run through a tile that as a whole has a shorter period has that period too; what other
+            # tiles find of its multiples ends at this tile's edge and is dropped in the end
+            shortest = next((p for p in range(1, min(step, len(ahead) - 1) + 1) if ahead[p] == len(ahead) - p and words[p:] == words[:-p]), high)
+            if shortest < low:
+                continue
             before = words[:boundary][::-1]
             back = z_function([*before, -1, *words[: boundary + high][::-1]])
-            for period in range(low, min(high, len(ahead) - 1) + 1):
+            for period in range(low, min(shortest, high, len(ahead) - 1) + 1):
                 if ahead[period] >= FIRST:
                     # words before the boundary and before boundary + period, read backwards
                     at = len(back) - boundary - period
                     first = boundary - (min(back[at], boundary) if boundary else 0)
-                    found.append((doc_id, period, start + first, start + boundary + min(ahead[period], step + FIRST)))
+                    last = boundary + min(ahead[period], step + FIRST)
+                    found.append((doc_id, period, start + first, start + last, first > 0 or start == 0, last < boundary + step + FIRST))
         if found:
-            yield pd.DataFrame(found, columns=["doc_id", "period", "first", "last"])
+            yield pd.DataFrame(found, columns=["doc_id", "period", "first", "last", "begins", "ends"])
 
 
 def periodic_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -115,13 +122,15 @@ def periodic_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Null and empty texts have no runs."""
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     kind = dict(docs.dtypes)["doc_id"]
-    pieces = docs.mapInPandas(lambda batches: solve(tiles(batches)), f"doc_id {kind}, period long, first long, last long")
+    pieces = docs.mapInPandas(lambda batches: solve(tiles(batches)), f"doc_id {kind}, period long, first long, last long, begins boolean, ends boolean")
     order = Window.partitionBy("doc_id", "period").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     pieces = pieces.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
     pieces = pieces.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = pieces.groupBy("doc_id", "period", "run").agg(F.min("first").alias("start"), (F.max("last") + F.col("period") - F.min("first")).alias("length"))
-    runs = runs.where((F.col("length") >= LEAST_WORDS) & (F.col("length") >= LEAST_REPEATS * F.col("period")))
+    start, last = F.min("first"), F.max("last")
+    whole = (F.min(F.when(F.col("begins"), F.col("first"))) == start) & (F.max(F.when(F.col("ends"), F.col("last"))) == last)
+    runs = pieces.groupBy("doc_id", "period", "run").agg(start.alias("start"), (last + F.col("period") - start).alias("length"), whole.alias("whole"))
+    runs = runs.where(F.col("whole") & (F.col("length") >= LEAST_WORDS) & (F.col("length") >= LEAST_REPEATS * F.col("period")))
     # a stretch has the multiples of its period too
     runs = runs.groupBy("doc_id", "start", "length").agg(F.min("period").alias("period"))
     return runs.select(F.col("doc_id").alias(key), "start", "length", "period")
