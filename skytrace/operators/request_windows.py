@@ -85,4 +85,5 @@ def answer_by_route(requests: DataFrame, rows: DataFrame, answer: Callable[[pd.D
         start, stop = F.greatest(start, "held_from"), F.least(stop, "held_to")
     block = lambda x: F.floor(x / (BLOCK_S * 1_000_000))
     seen = rows.where(start <= stop).withColumn("block", F.explode(F.sequence(block(start), block(stop))))
-    return asked.groupBy("route", "block").cogroup(seen.groupBy("route", "block")).applyInPandas(lambda q, r: answer(q, r) if len(q) else answer(q, r.iloc[:0]), schema)
+    seen = seen.join(asked.select("route", "block").distinct(), ["route", "block"], "left_semi")
+    return asked.groupBy("route", "block").cogroup(seen.groupBy("route", "block")).applyInPandas(answer, schema)

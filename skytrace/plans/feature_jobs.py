@@ -8,7 +8,7 @@ from ..functions.text import route_key
 from ..functions.timefn import floor_ts, temporal_columns
 from ..operators import enrich, filters, stats
 from ..operators.keys import current_rows, latest_by, parse_coordinate
-from ..operators.weather import coalesce_sources, grid_key_columns, GRID_KEY
+from ..operators.weather import clear_levels, coalesce_sources, grid_key_columns, nearest_clear_level, GRID_KEY
 from ..sources.tables import read_table
 
 TRAIN_CUTOFF_S = 1773187200  # 2026-03-11 00:00 UTC
@@ -40,6 +40,18 @@ def snap_weather(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce(F.col("matched"), F.lit(False)).alias("matched")))
 
 
+def contrail_avoidance_levels(spark: SparkSession, root: str) -> DataFrame:
+    """For every current report of a flight that forms contrails, the nearest pressure level at its
+    place and time where none are expected. The grid is folded into one list of clear levels per
+    point first, so a report meets one row, not every level."""
+    rows = current_feature_rows(spark, root).where("prob_contrails_percent >= 50 and not coalesce(isground, false)")
+    keyed = rows.select("ingest_seq", "flight_id", "route", *grid_key_columns(F.col("altitude"), parse_coordinate("latitude"),
+                                                                              parse_coordinate("longitude"), F.col("current_flight_time")))
+    found = keyed.join(clear_levels(read_table(spark, root, "weather_grid")), ["valid_time", "lat_cell", "lon_cell"], "left")
+    found = found.withColumn("avoid", nearest_clear_level("clear", "level"))
+    return found.select("ingest_seq", "flight_id", "route", "level", F.col("avoid.level").alias("avoid_level"), F.col("avoid.percent").alias("avoid_percent"))
+
+
 def coalesce_weather_sources(spark: SparkSession, root: str) -> DataFrame:
     return coalesce_sources(read_table(spark, root, "weather_grid"))
 
