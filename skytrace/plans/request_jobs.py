@@ -6,9 +6,8 @@ there, and the one they need is looked up in the online table by key. Both table
 row held, so an answer is the same whether it is given at once or worked out again later to train
 a model, and nothing written after the request can leak into it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-
 import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators.keys import full_key
 from ..operators.request_windows import NEVER, answer_by_route, rows_as_of
@@ -35,9 +34,8 @@ def store_features(features: DataFrame, home: str) -> None:
         batch = full_key(batch).persist()
         store.upsert_online(spark, batch, home, GROUP, 1, batch_id, FEATURE_KEY, VERSION_ORDER, writer)
         # sorted by time, so that a look-up skips the files and row groups of other hours
-        write = lambda rows, path: rows.repartitionByRange("current_flight_time").sortWithinPartitions("current_flight_time").write.parquet(path)
-        add_batch(spark, f"{home}/{RECENT_KEYS}", writer, batch_id, lambda path: write(batch.select(*RECENT), path),
-                  lambda paths, path: write(spark.read.parquet(*paths), path))
+        add_batch(batch.select(*RECENT), f"{home}/{RECENT_KEYS}", writer, batch_id,
+                  lambda rows, path: rows.repartitionByRange("current_flight_time").sortWithinPartitions("current_flight_time").write.parquet(path))
         batch.unpersist()
 
     features.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
@@ -81,9 +79,9 @@ def answer_requests(requests: DataFrame, allowlist: DataFrame, home: str) -> Non
     writer = store.writer_of(spark, checkpoint)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        allowed = validate_requests(batch, allowlist).where("allowed")
-        add_batch(spark, f"{home}/answers", writer, batch_id, lambda path: features_of_requests(allowed, home).write.parquet(path),
-                  lambda paths, path: spark.read.parquet(*paths).write.parquet(path))
+        allowed = validate_requests(batch, allowlist).where("allowed").persist()
+        add_batch(features_of_requests(allowed, home), f"{home}/answers", writer, batch_id, lambda rows, path: rows.write.parquet(path))
+        allowed.unpersist()
 
     requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
