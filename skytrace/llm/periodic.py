@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrace.operators.enrich import BROADCAST_MAX_ROWS
 from skytrace.sources.tables import cut_lineage
 
 #: A run repeats at least this often, and has at least this many words.
@@ -22,6 +21,8 @@ LEAST_REPEATS, LEAST_WORDS = 3, 24
 #: Words that must recur at a tile's boundary; the periods of the first octave. Every run holds
 #: two stretches of so many equal words, a period apart: LEAST_WORDS - FIRST >= 2 * FIRST.
 FIRST = 8
+#: Up to so many runs are sent to the texts; beyond, texts and runs are brought together by key.
+FEW_RUNS = 500_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -141,7 +142,7 @@ def with_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     none. Texts stay where they are as long as there are few enough runs to send to them."""
     runs = cut_lineage(docs.sparkSession, periodic_runs(docs, key, text), "runs")
     arrays = runs.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
-    return docs.join(F.broadcast(arrays) if runs.count() <= BROADCAST_MAX_ROWS else arrays, key, "left")
+    return docs.join(F.broadcast(arrays) if runs.count() <= FEW_RUNS else arrays, key, "left")
 
 
 def collapsed(text: Column | str, runs: Column | str) -> Column:

@@ -18,8 +18,9 @@ SEPARATORS = re.compile(r"[\x1c-\x1f\x85]")
 #: Byte-level tokenizers write the bytes that aren't printable characters of Latin-1 as the
 #: letters from U+0100 on, in order.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
-#: A cache of pre-tokens is emptied beyond this many entries, to bound a worker's memory.
-CACHE = 600_000
+#: A cache of pre-tokens starts a new generation beyond this many entries, to bound the memory that
+#: a worker keeps between tasks. Most words are seen once and go; frequent ones are carried over.
+CACHE = 150_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -40,21 +41,25 @@ class PretokenCache(dict):
     def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], pattern: str, value: Callable[[list[int]], object], join: Callable[[Iterable], object], fixed: dict | None = None):
         super().__init__(fixed or {})
         self.tokenizer, self.split, self.value, self.join, self.fixed = tokenizer, split, value, join, fixed or {}
+        self.older: dict = {}
         self.find, self.merge = regex.compile(pattern).findall, tokenizer.model.tokenize
         special = [re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
 
     def __missing__(self, part: str):
+        found = self.older.get(part)
+        if found is None:
+            pretokens = self.find(part)
+            if len(pretokens) == 1:
+                x = pretokens[0]
+                letters = x if x.isascii() and x.isalnum() else x.encode().decode("latin-1").translate(BYTE_LETTERS)
+                found = self.value([token.id for token in self.merge(letters)])
+            else:  # a word and the marks around it
+                found = self.join(self[x] for x in pretokens)
         if len(self) > CACHE:
+            self.older = dict(self)
             self.clear()
             self.update(self.fixed)
-        pretokens = self.find(part)
-        if len(pretokens) == 1:
-            x = pretokens[0]
-            letters = x if x.isascii() and x.isalnum() else x.encode().decode("latin-1").translate(BYTE_LETTERS)
-            found = self.value([token.id for token in self.merge(letters)])
-        else:  # a word and the marks around it
-            found = self.join(self[x] for x in pretokens)
         self[part] = found
         return found
 
