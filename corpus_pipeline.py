@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lines that nearly repeat an earlier one go; all documents stay."""
-    return _with_text(drop_lines(docs, repeated_lines(docs)), "text").select(*docs.columns)
+    """Lines that nearly repeat an earlier one go, and documents of which nothing is left."""
+    return _with_text(drop_lines(docs, repeated_lines(docs)), "text").where(F.trim("text", F.lit(" \t\n\v\f\r")) != "").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
