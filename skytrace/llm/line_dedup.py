@@ -23,7 +23,7 @@ from skytrace.sources.tables import cut_lineage
 #: that words share cost a little speed and no match.
 BITS = 18
 #: Bytes of text handled at once; longer texts are cut at line ends.
-CHUNK = 1 << 20
+CHUNK = 1 << 17
 #: Postings of one word that are compared in one go; those of more frequent words are dealt to tiles.
 TILE = 4096
 #: How many partners per word and tile are tried at first for a line that is still open.
@@ -247,7 +247,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
         asked = pairs.select(F.explode(F.array(*(F.struct(F.col(d).alias("doc_id"), F.col(n).alias("line")) for d, n in (late_key, early_key)))).alias("l")).select("l.*")
         asked = asked.groupBy("doc_id").agg(F.collect_set("line").alias("asked"))  # of one text each
         line_texts = F.pandas_udf(_asked_lines, "array<struct<line: int, text: string>>")
-        words = texts.join(asked, "doc_id").select("doc_id", F.explode(line_texts("text", "asked")).alias("l"))
+        # a plain explode would have the optimizer look for empty arrays first, by running the function twice
+        words = texts.join(asked, "doc_id").select("doc_id", F.explode_outer(line_texts("text", "asked")).alias("l"))
         words = words.select("doc_id", "l.line", F.array_distinct(F.transform(F.filter(F.split("l.text", "[ \t\r\x0b\f]+"), lambda w: w != ""), lambda w: F.xxhash64(w))).alias("words"))
         words = cut_lineage(spark, words, "line-words")
         late, early = (words.select(F.col("doc_id").alias(d), F.col("line").alias(n), F.col("words").alias(x)) for (d, n), x in ((late_key, "late"), (early_key, "early")))

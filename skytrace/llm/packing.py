@@ -105,9 +105,11 @@ def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str =
     ``keep_ids``. Repeated rows are packed as often as they occur; an empty table gives an
     empty result."""
     spark = docs.sparkSession
+    # every document has a piece; a plain explode would have the optimizer look for empty arrays first,
+    # which means tokenizing twice
     pieces = (
         docs.select(F.col(key).alias("doc_id"), token_pieces(tokenizer_json, sequence, end_id, keep_ids)(text).alias("p"))
-        .select("doc_id", F.aggregate("p", F.lit(0).cast("long"), lambda n, x: n + x["length"]).alias("doc_tokens"), F.posexplode("p").alias("i", "p"))
+        .select("doc_id", F.aggregate("p", F.lit(0).cast("long"), lambda n, x: n + x["length"]).alias("doc_tokens"), F.posexplode_outer("p").alias("i", "p"))
         .select("doc_id", (F.col("i") * F.lit(sequence).cast("long")).alias("start"), "p.length", "p.ids_crc32", "doc_tokens", *["p.ids"] * keep_ids)
     )
     pieces = cut_lineage(spark, pieces, "pieces")

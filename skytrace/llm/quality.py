@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.llm.ngrams import ngram_buckets
+from skytrace.operators.enrich import bounded_broadcast
 
 SIZES = range(4, 5)
 BITS = 16
@@ -72,6 +73,7 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     """Count the n-grams of every document, and of the trusted ones among them: all with
     label 1."""
     trusted = labels.where(F.col(label) == 1).select(F.col(key).alias("key")).where("key is not null").distinct().withColumn("trusted", F.lit(True))
+    trusted = bounded_broadcast(trusted)  # so that texts stay where they are
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(trusted, "key", "left")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

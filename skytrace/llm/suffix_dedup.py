@@ -24,6 +24,8 @@ CORE = 32
 REACH = WINDOW - CORE
 #: Passages are gathered up to about this many bytes for one suffix array.
 BLOCK = 200_000
+#: Texts whose anchors are held at once.
+TEXTS = 500
 #: Anchors with more different surroundings than this have their windows compared by hash.
 MANY = BLOCK // (REACH + WINDOW)
 
@@ -61,9 +63,9 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Anchors of each text with a hash of what lies around them. Of equal surroundings in a
-    batch only the first can be the first of the corpus; the others are marked ``again``."""
-    for batch in batches:
+    """Anchors of each text with a hash of what lies around them. Of equal surroundings in
+    TEXTS texts only the first can be the first of the corpus; the others are marked ``again``."""
+    for batch in (b[i : i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
         keys, places, cores, rounds = [], [], [], []
         for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
             data = _utf8(text)
