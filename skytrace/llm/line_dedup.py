@@ -6,7 +6,7 @@ match if they share one of their first few words (prefix filter), have similar s
 filter) and can still share enough words after it (positional filter). What passes is verified
 on the whole word sets."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -122,6 +122,19 @@ def _rare_first(line: np.ndarray, code: np.ndarray, rank: np.ndarray) -> tuple[n
     return line[order], code[order]
 
 
+def _sketches(code: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
+    """128 bits for each set of words: every word flips one of them."""
+    flipped = np.uint64(1) << (code & np.uint64(63))
+    upper = (code & np.uint64(64)) != 0
+    return {name: np.bitwise_xor.reduceat(np.where(upper == half, flipped, np.uint64(0)), start).view(np.int64) for name, half in (("low_bits", False), ("high_bits", True))}
+
+
+def _apart(rows: pd.DataFrame) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of two index arrays that gives how many bits differ; so many words do at least."""
+    low, high = (rows[c].to_numpy().view(np.uint64) for c in ("low_bits", "high_bits"))
+    return lambda i, j: np.bitwise_count(low[i] ^ low[j]).astype(np.int64) + np.bitwise_count(high[i] ^ high[j])
+
+
 def _required(sizes: np.ndarray, threshold: float) -> np.ndarray:
     """Words that two lines of ``sizes`` words in all must share."""
     return np.ceil(threshold / (1 + threshold) * sizes - 1e-9)
@@ -136,11 +149,11 @@ def _likeliest(threshold: float):
         for rows in whole_groups(batches, ["word", "tile"]):
             doc, number = rows["doc_id"].to_numpy(), rows["line"].to_numpy()
             group, size = run_numbers(rows, ["word", "tile"]), rows["size"].to_numpy("int64")
-            left, bits = size - rows["place"].to_numpy("int64"), rows["bits"].to_numpy().view(np.uint64)
+            left, bits_apart = size - rows["place"].to_numpy("int64"), _apart(rows)
             order = np.lexsort((number, doc))
             rank = np.empty(len(rows), np.int64)
             rank[order] = np.arange(len(rows))
-            none = 64 * len(rows) + 64
+            none = 128 * len(rows) + 128
             best, met = np.full(len(rows), none), np.zeros(len(rows), np.int64)
             i, ahead = np.arange(len(rows)), 1
             while True:
@@ -151,7 +164,7 @@ def _likeliest(threshold: float):
                 if not len(i):
                     break
                 need = _required(size[i] + size[j], threshold)
-                apart = np.bitwise_count(bits[i] ^ bits[j]).astype(np.int64)  # each differing word changes one bit at most
+                apart = bits_apart(i, j)
                 fits = (np.minimum(left[i], left[j]) >= need) & (apart <= size[i] + size[j] - 2 * need)
                 for late, early in ((i[fits], j[fits]), (j[fits], i[fits])):
                     right = (rank[early] < rank[late]) & ((doc[early] != doc[late]) | (number[early] != number[late]))
@@ -176,7 +189,7 @@ def _next_likeliest(threshold: float, tries: int):
         for rows in whole_groups(batches, keys):
             doc, number, size = (rows[c].to_numpy("int64") for c in ("doc_id", "line", "size"))
             after, after_doc, after_line = (rows[c].to_numpy("int64") for c in ("after_apart", "after_doc", "after_line"))
-            left, bits, group = size - rows["place"].to_numpy("int64"), rows["bits"].to_numpy().view(np.uint64), run_numbers(rows, keys)
+            left, bits_apart, group = size - rows["place"].to_numpy("int64"), _apart(rows), run_numbers(rows, keys)
             asked = rows["asked"].to_numpy(bool)
             late, early = np.flatnonzero(asked), np.flatnonzero(~asked)
             first = np.searchsorted(group[early], group[late])
@@ -185,7 +198,7 @@ def _next_likeliest(threshold: float, tries: int):
                 n = many[some]
                 i, j = np.repeat(late[some], n), early[np.arange(n.sum()) + np.repeat(first[some] - np.cumsum(n) + n, n)]
                 need = _required(size[i] + size[j], threshold)
-                apart = np.bitwise_count(bits[i] ^ bits[j]).astype(np.int64)
+                apart = bits_apart(i, j)
                 fits = (np.minimum(size[i], size[j]) >= threshold * np.maximum(size[i], size[j]) - 1e-9) & (np.minimum(left[i], left[j]) >= need)
                 fits &= (apart <= size[i] + size[j] - 2 * need) & ((doc[j] < doc[i]) | (doc[j] == doc[i]) & (number[j] < number[i]))
                 fits &= (apart > after[i]) | (apart == after[i]) & ((doc[j] > after_doc[i]) | (doc[j] == after_doc[i]) & (number[j] > after_line[i]))
@@ -228,18 +241,17 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
                 line, code = _rare_first(np.repeat(np.arange(len(of)), words), code, rank)
                 start = np.searchsorted(line, np.arange(len(of)))
                 size = np.diff(np.r_[start, len(line)])
-                bits = np.bitwise_xor.reduceat(np.uint64(1) << (code & np.uint64(63)), start)
                 name = np.add.reduceat((code ^ (code >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25), start)
                 prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
                 rare = (code >> np.uint64(8)).astype(np.uint32).view(np.int32)[np.arange(len(line)) - start[line] < prefix[line]]
                 prefix = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(prefix)], pa.int32()), pa.array(rare))
-                columns = {"words": name.view(np.int64), "doc_id": ids[of], "line": number.astype(np.int32), "size": size.astype(np.int32), "bits": bits.view(np.int64)}
+                columns = {"words": name.view(np.int64), "doc_id": ids[of], "line": number.astype(np.int32), "size": size.astype(np.int32), **_sketches(code, start)}
                 yield pa.RecordBatch.from_pydict({**{c: pa.array(v) for c, v in columns.items()}, "prefix": prefix})
 
-    lines = cut_lineage(spark, texts.mapInArrow(sets, "words long, doc_id long, line int, size int, bits long, prefix array<int>"), "lines")
+    lines = cut_lineage(spark, texts.mapInArrow(sets, "words long, doc_id long, line int, size int, low_bits long, high_bits long, prefix array<int>"), "lines")
     # equal word sets are one from here on, known by their first line
-    first = cut_lineage(spark, lines.groupBy("words").agg(F.min(F.struct("doc_id", "line", "size", "bits", "prefix")).alias("first")).select("words", "first.*"), "line-sets")
-    postings = first.select("size", "bits", "doc_id", "line", F.posexplode("prefix").alias("place", "word"))
+    first = cut_lineage(spark, lines.groupBy("words").agg(F.min(F.struct("doc_id", "line", "size", "low_bits", "high_bits", "prefix")).alias("first")).select("words", "first.*"), "line-sets")
+    postings = first.select("size", "low_bits", "high_bits", "doc_id", "line", F.posexplode("prefix").alias("place", "word"))
     late_key, early_key = ["late_doc", "late_line"], ["early_doc", "early_line"]
 
     def alike(pairs: DataFrame) -> DataFrame:
