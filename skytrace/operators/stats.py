@@ -1,9 +1,10 @@
 """Statistics over feature rows: counts, shares, correlations, classification metrics,
-fingerprints. All are single aggregate passes with map-side combine."""
+fingerprints, quantiles and drift. Counts and metrics are single aggregate passes with map-side
+combine."""
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -75,3 +76,41 @@ def dataset_fingerprint(df: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, cols: dict) -> DataFrame:
     """Exact distinct non-null counts, one column per entry of {name: column}."""
     return df.agg(*[F.count_distinct(F.col(c)).alias(n) for n, c in cols.items()])
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, parts: int = 10, slices: int = 200) -> DataFrame:
+    """(group, edges, n): for each group the value at position ceil(k * n / parts) of its n non-null
+    values in ascending order, for k = 1 .. parts - 1.
+
+    Equal values are counted first. Approximate quantiles then cut the rest into slices of about
+    equal size, so that no task sorts more than a slice of a group."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(group).alias("g"), F.col(value).alias("v")).agg(F.count("*").alias("c"))
+    cuts = counts.groupBy("g").agg(F.percentile_approx("v", [i / slices for i in range(1, slices)], 10 * slices).alias("cuts"))
+    sliced = counts.join(cuts, "g").withColumn("slice", F.size(F.filter("cuts", lambda x: x < F.col("v")))).drop("cuts")
+    before = F.sum("c").over(Window.partitionBy("g").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sliced.groupBy("g", "slice").agg(F.sum("c").alias("c"))
+    sizes = sizes.select("g", "slice", F.coalesce(before, F.lit(0)).alias("before"), F.sum("c").over(Window.partitionBy("g")).alias("n"))
+    last = F.col("before") + F.sum("c").over(Window.partitionBy("g", "slice").orderBy("v"))
+    placed = sliced.join(sizes, ["g", "slice"]).withColumn("last", last)
+    k = F.explode(F.sequence(F.lit(1), F.lit(parts - 1)))
+    edges = placed.select("g", "v", "n", "c", "last", k.alias("k")).withColumn("at", F.ceil(F.col("k") * F.col("n") / parts))
+    edges = edges.where((F.col("at") <= F.col("last")) & (F.col("at") > F.col("last") - F.col("c")))
+    edges = edges.groupBy("g").agg(F.sort_array(F.collect_list(F.struct("k", "v"))).alias("e"), F.first("n").alias("n"))
+    return edges.select(F.col("g").alias(group), F.transform("e", lambda x: x["v"]).alias("edges"), "n")
+
+
+def population_stability(rows: DataFrame, features: list[str], is_training: Column, period: Column, least_share: float = 1e-4) -> DataFrame:
+    """(feature, period, n_rows, null_share, psi): how far each period's values of a feature have
+    moved from the training rows', by the population stability index over the training deciles and
+    a bin for nulls. psi is null for a feature without training values."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features]))
+    values = rows.select(is_training.alias("training"), F.when(~is_training, period).alias("period"), pairs.alias("p")).select("training", "period", "p.*")
+    edges = exact_quantiles(values.where("training"), "feature", "value")  # a row per feature
+    bin_ = F.when(F.col("value").isNotNull(), F.size(F.filter("edges", lambda x: x < F.col("value")))).otherwise(10)
+    binned = values.join(F.broadcast(edges), "feature", "left").withColumn("bin", bin_)
+    counts = binned.groupBy("feature", "training", "period").agg(F.count("*").alias("n_rows"), F.array(*[F.count_if(F.col("bin") == i) for i in range(11)]).alias("bins"), F.first("n").alias("n"))
+    share = lambda bins, n: F.transform(bins, lambda c: F.greatest(c / n, F.lit(least_share)))
+    trained = counts.where("training").select("feature", share(F.col("bins"), F.col("n_rows")).alias("q"))
+    found = counts.where("not training").join(F.broadcast(trained), "feature", "left").withColumn("p", share(F.col("bins"), F.col("n_rows")))
+    psi = F.aggregate(F.zip_with("p", "q", lambda p, q: (p - q) * F.ln(p / q)), F.lit(0.0), lambda s, x: s + x)
+    return found.select("feature", "period", "n_rows", (F.col("bins")[10] / F.col("n_rows")).alias("null_share"), F.when(F.col("n") > 0, psi).alias("psi"))

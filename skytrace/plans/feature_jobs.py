@@ -8,8 +8,9 @@ from ..functions.text import route_key
 from ..functions.timefn import floor_ts, temporal_columns
 from ..operators import enrich, filters, stats
 from ..operators.keys import current_rows, latest_by, parse_coordinate
+from ..operators.regions import region_extents
 from ..operators.weather import clear_levels, coalesce_sources, grid_key_columns, nearest_clear_level, GRID_KEY
-from ..sources.tables import read_table
+from ..sources.tables import cut_lineage, read_table
 
 TRAIN_CUTOFF_S = 1773187200  # 2026-03-11 00:00 UTC
 NOW_S = 1773619200  # 2026-03-16 00:00 UTC
@@ -52,6 +53,16 @@ def contrail_avoidance_levels(spark: SparkSession, root: str) -> DataFrame:
     return found.select("ingest_seq", "flight_id", "route", "level", F.col("avoid.level").alias("avoid_level"), F.col("avoid.percent").alias("avoid_percent"))
 
 
+def contrail_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Connected regions of air where the weather grid expects contrails, with their extent and the
+    number of flights inside."""
+    grid = coalesce_sources(read_table(spark, root, "weather_grid"), variables=["prob_contrails_percent"])
+    points = cut_lineage(spark, grid.where("prob_contrails_percent >= 50"), "contrail-points")
+    rows = current_feature_rows(spark, root).where("not coalesce(isground, false)")
+    flights = rows.select("flight_id", *grid_key_columns(F.col("altitude"), parse_coordinate("latitude"), parse_coordinate("longitude"), F.col("current_flight_time")))
+    return region_extents(points, flights, "prob_contrails_percent")
+
+
 def coalesce_weather_sources(spark: SparkSession, root: str) -> DataFrame:
     return coalesce_sources(read_table(spark, root, "weather_grid"))
 
