@@ -7,10 +7,6 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def epoch_to_ts(epoch_s) -> Column:
-    return F.timestamp_seconds(_c(epoch_s))
-
-
 def floor_epoch(epoch_s, step_s: int) -> Column:
     """Epoch seconds floored to a multiple of step_s (works for negative times)."""
     e = _c(epoch_s)
@@ -21,14 +17,6 @@ def floor_ts(epoch_s, step_s: int) -> Column:
     return F.timestamp_seconds(floor_epoch(epoch_s, step_s))
 
 
-def minute_of(epoch_s) -> Column:
-    return floor_ts(epoch_s, 60)
-
-
-def epoch_of(ts) -> Column:
-    return F.unix_seconds(_c(ts))
-
-
 def iso_utc_text(ts) -> Column:
     """'yyyy-MM-ddTHH:mm:ssZ' text of a timestamp."""
     return F.date_format(F.to_utc_timestamp(_c(ts), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")

@@ -33,15 +33,6 @@ def current_rows(df: DataFrame, key=FEATURE_KEY, version=("written_at", "ingest_
             .drop("_rn"))
 
 
-def first_rows(df: DataFrame, key=FEATURE_KEY, version=("written_at", "ingest_seq")) -> DataFrame:
-    """Per key with no null part, the earliest written row."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(v).asc() for v in version])
-    return (full_key(df, key)
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .drop("_rn"))
-
-
 def latest_by(df: DataFrame, group, order) -> DataFrame:
     """Per group, the row greatest in the order columns (all descending)."""
     w = Window.partitionBy(*group).orderBy(*[F.col(o).desc() for o in order])

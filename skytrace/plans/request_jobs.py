@@ -65,7 +65,7 @@ def features_of_requests(requests: DataFrame, home: str) -> DataFrame:
     key_types = ", ".join(f"{k} {dict(keys.dtypes)[k]}" for k in FEATURE_KEY)
     found = answer_by_route(requests, held, _latest_key, f"request_id long, n long, {key_types}")
     found = cut_lineage(spark, found.join(requests.select("request_id", "requested_at"), "request_id"), "latest-keys")
-    rows = store.lookup_online(spark, found.where("n > 0").drop("n"), home, GROUP, 1, VERSION_ORDER, as_of="requested_at")
+    rows = store.lookup_online(spark, found.where("n > 0").drop("n"), home, GROUP, 1, as_of="requested_at")
     columns = [c for c in rows.columns if c not in ("request_id", "requested_at", "route")]
     return (requests.select("request_id", "route").join(found.select("request_id", F.col("n").alias("n_keys")), "request_id")
             .join(rows.select("request_id", *columns), "request_id", "left"))
