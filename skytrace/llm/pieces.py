@@ -40,24 +40,32 @@ class PieceModel:
             self.texts[i] = chr(b)
             self.byte_of[i] = b
         self.longest = max(map(len, self.ids))
+        #: Lengths of the pieces that end with three characters, longest first, and those of shorter ones.
+        self.lengths: dict[str, tuple[int, ...]] = {}
+        for size, end in sorted({(len(p), p[-3:]) for p in self.ids if len(p) > 2}):
+            self.lengths[end] = (size, *self.lengths.get(end, (2, 1)))
         #: If no piece has a space mark after another character, all paths meet before each
         #: run of space marks, and words can be encoded (and remembered) one by one.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.beside: dict[tuple[str, str], bool] = {}
+        self.steps: dict[str, list | None] = {}
         self.words: dict[str, bytes] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """What the model's merges make of a short string."""
-        parts, score = [*text], self.scores.get
-        while True:
+    def _steps(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """The merges that make a piece out of its characters, in order: the score of each, and the
+        first and last part after it. None if they don't end in the piece itself."""
+        parts, steps, score = [*piece], [], self.scores.get
+        while len(parts) > 1:
             best, at = -np.inf, -1
             for i in range(len(parts) - 1):
                 found = score(parts[i] + parts[i + 1])
                 if found is not None and found > best:
                     best, at = found, i
             if at < 0:
-                return parts
+                return None
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            steps.append((best, parts[0], parts[-1]))
+        return steps
 
     def _fit(self, left: str, right: str) -> bool:
         """Whether the merges leave these two pieces side by side."""
@@ -65,19 +73,46 @@ class PieceModel:
         if known is None:
             if len(self.beside) > CACHE:
                 self.beside.clear()
-            known = self.beside[left, right] = self._merged(left + right) == ([left, right] if left else [right])
+            known = self.beside[left, right] = self._stay_apart(left, right)
         return known
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Both sides are merged as they would be alone, the better merge first, as long as no merge
+        over the border between them is better still."""
+        for piece in (left, right):
+            if piece not in self.steps:
+                self.steps[piece] = self._steps(piece)
+        ours, theirs = self.steps[left], self.steps[right]
+        if ours is None or theirs is None:
+            return False
+        if not left:
+            return True
+        last, first, i, j = left[-1], right[0], 0, 0
+        while True:
+            over = self.scores.get(last + first, -np.inf)
+            a = ours[i][0] if i < len(ours) else -np.inf
+            b = theirs[j][0] if j < len(theirs) else -np.inf
+            if over > a and over >= b and over > -np.inf:  # of equal merges the first goes first
+                return False
+            if a == b == -np.inf:
+                return True
+            if a >= b:
+                last, i = ours[i][2], i + 1
+            else:
+                first, j = theirs[j][1], j + 1
+
     def stream(self, chars: Iterator[str]) -> Iterator[list[str]]:
         """The pieces of a normalised text, a few at a time, as soon as they are final."""
-        ids, beside = self.ids, self.beside
+        ids, beside, lengths = self.ids, self.beside, self.lengths.get
         window, last, begin = "", [""], 0  # text not given out; piece that ends at each of its positions
         for char in chars:
             window += char
             end = len(window)
-            for start in range(max(0, end - self.longest), end):
-                piece = window[start:]
-                if (piece in ids or start == end - 1) and (before := last[start]) is not None:
+            for size in lengths(window[-3:], (2, 1)):
+                if size > end:
+                    continue
+                piece, start = window[-size:], end - size
+                if (size == 1 or piece in ids) and (before := last[start]) is not None:
                     fits = beside.get((before, piece))
                     if self._fit(before, piece) if fits is None else fits:
                         last.append(piece)
