@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.llm.groups import run_numbers, whole_groups
+from skytrace.operators.enrich import bounded_broadcast
 from skytrace.sources.tables import cut_lineage
 
 #: Word frequencies are counted in 2**BITS hash buckets. They only order the words, so buckets
@@ -30,6 +31,10 @@ TILE = 4096
 TRIES = 8
 #: Pairs of postings held at once.
 PAIRS = 1 << 16
+#: Texts whose words are held at once.
+TEXTS = 1000
+#: Up to so many documents are asked for lines without moving all texts.
+FEW = 500_000
 IS_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
 BYTE_CODES = np.random.default_rng(11).integers(1 << 64, size=256, dtype=np.uint64)
 FACTOR = 0x9E3779B97F4A7C15
@@ -233,7 +238,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
     rank = np.argsort(np.argsort(word_frequencies(texts, "text", least_words), kind="stable")).astype(np.uint64)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, len(b), TEXTS)):
             ids = batch.column("doc_id").to_numpy()
             for of, number, words, code in _words_by_line(batch.column("text").to_pylist(), least_words):
                 if not len(of):
@@ -260,7 +265,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
         asked = asked.groupBy("doc_id").agg(F.collect_set("line").alias("asked"))  # of one text each
         line_texts = F.pandas_udf(_asked_lines, "array<struct<line: int, text: string>>")
         # a plain explode would have the optimizer look for empty arrays first, by running the function twice
-        words = texts.join(asked, "doc_id").select("doc_id", F.explode_outer(line_texts("text", "asked")).alias("l"))
+        words = texts.join(bounded_broadcast(asked, FEW), "doc_id").select("doc_id", F.explode_outer(line_texts("text", "asked")).alias("l"))
         words = words.select("doc_id", "l.line", F.array_distinct(F.transform(F.filter(F.split("l.text", "[ \t\r\x0b\f]+"), lambda w: w != ""), lambda w: F.xxhash64(w))).alias("words"))
         words = cut_lineage(spark, words, "line-words")
         late, early = (words.select(F.col("doc_id").alias(d), F.col("line").alias(n), F.col("words").alias(x)) for (d, n), x in ((late_key, "late"), (early_key, "early")))
