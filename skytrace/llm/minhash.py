@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
-from skytrace.llm.components import connected_components
 from skytrace.llm.groups import run_numbers, whole_groups
 from skytrace.llm.simhash import local_components
+from skytrace.operators.components import connected_components
 from skytrace.operators.enrich import bounded_broadcast
 from skytrace.sources.tables import cut_lineage
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from skytrace.llm.components import connected_components
 from skytrace.llm.groups import run_numbers, whole_groups
+from skytrace.operators.components import connected_components
 from skytrace.sources.tables import cut_lineage
 
 #: Radius of the counters below: two bit planes and an overflow count to three.
