@@ -3,14 +3,17 @@ against plain Python versions."""
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from skytrace.functions import geo as G
 from skytrace.operators import features as FT
+from skytrace.operators import trajectory as TR
 from skytrace.plans import feature_jobs as FJ
 from skytrace.plans import geo_jobs as GJ
 from skytrace.plans import model_jobs as MJ
@@ -128,3 +131,28 @@ def test_a_run_is_recorded_with_its_counts(spark, root):
         assert (r.n_train, r.n_test) == (train.count(), test.count()) and r.tp + r.fp + r.tn + r.fn == r.n_test
         assert r.accuracy == pytest.approx((r.tp + r.tn) / r.n_test)
     assert sum(r.champion for r in runs.values()) <= 1 and not runs["baseline"].champion
+
+
+def test_route_minutes_average_the_statistics_of_their_rows(spark):
+    rng, day = random.Random(4), 86_400
+    rows = [(i, rng.choice(["a", "b", None]), rng.randrange(40) * 7 + rng.choice([0, 1, 5]) * day, rng.choice([None, float("nan"), 1.0, 5.0]), i % 2) for i in range(300)]
+    df = spark.createDataFrame(rows, "ingest_seq long, route string, current_flight_time long, x double, contrail_formation int")
+    names, stored = FT.rolling_names(["x"]), lambda: {*Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*.parquet")}
+    want = FT.aggregate_by_route_minute(FT.rolling_stats(df, ["x"]).dropna(how="all", subset=names), ["x"], ["x"], names).collect()
+    before = stored()
+    got = RF.aggregate_route_minutes(df, ["x"])
+    found = {(r.route, r.minute): r for r in got.collect()}
+    assert found.keys() == {(r.route, r.minute) for r in want} and len(want) > 20
+    for r in want:
+        own = found[r.route, r.minute]
+        assert (own.n_rows, own.contrail_formation) == (r.n_rows, r.contrail_formation)
+        assert all(own[n] == (None if r[n] is None else pytest.approx(r[n])) for n in names)
+    files = stored() - before
+    assert files and not any(c in names for f in files for c in pq.read_schema(f).names), "the wide statistics are not stored"
+
+
+def test_long_series_are_scanned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(TR, "ROWS_PER_TASK", 20)
+    series = spark.range(200).select(F.concat(F.lit("f"), F.col("id") % 7).alias("flight_id"), F.timestamp_seconds(F.col("id") * 3600).alias("minute"), F.when(F.col("id") < 7, "r").alias("route"))
+    filled = TR.ffill(series, ["route"])
+    assert filled.rdd.getNumPartitions() == 11 and filled.where("route = 'r'").count() == 200
