@@ -27,6 +27,8 @@ from skytrace.sources.tables import cut_lineage
 #: eight million times.
 ROWS, BANDS = 5, 40
 COORDINATES = ROWS * BANDS
+#: Bands that bring large groups together before all bands are compared.
+FIRST_BANDS = 4
 #: Signatures of one bucket that are compared in one go, on each side; of full sets a quarter.
 TILE = 1024
 #: Pairs whose signatures are compared at a time.
@@ -134,15 +136,15 @@ def _alike(rows: pd.DataFrame, component: np.ndarray, percent: int) -> Iterator[
 
 
 def _likely_links(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Links that connect all members of a tile whose signatures are alike enough, one a member
-    at most."""
+    """Links between the components of a tile that have members with signatures alike enough, one
+    a component at most. A component is named by one of its nodes."""
 
     def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["bucket", "tile"]):
-            pairs = _alike(rows, pd.factorize(rows["component"])[0], percent)
-            root = local_components(len(rows), ((i, j) for i, j, _ in pairs))
-            linked = np.flatnonzero(root != np.arange(len(rows)))
-            yield pd.DataFrame({"a": rows["node"].to_numpy()[root[linked]], "b": rows["node"].to_numpy()[linked]})
+            component, names = pd.factorize(rows["component"])
+            root = local_components(len(names), ((component[i], component[j]) for i, j, _ in _alike(rows, component, percent)))
+            linked = np.flatnonzero(root != np.arange(len(names)))
+            yield pd.DataFrame({"a": names[root[linked]], "b": names[linked]})
 
     return connect
 
@@ -174,12 +176,13 @@ def _sure_links(percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
     return confirm
 
 
-def _open_tiles(members: DataFrame, components: DataFrame, size: int) -> DataFrame:
+def _open_tiles(members: DataFrame, components: DataFrame, size: int, once: bool = False) -> DataFrame:
     """Members (bucket, node) of buckets that hold several components, dealt to tiles of about
     ``size`` rows a side in which every two of different components meet.
 
     The bucket's largest component is met by the others only, so a bucket with one large and some
-    small ones costs no more than its size."""
+    small ones costs no more than its size. With ``once`` each member meets those of one tile only,
+    other ones in each bucket, so that any bucket costs no more than its size."""
     named = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     counts = named.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = counts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("kinds")).where("kinds > 1")
@@ -195,7 +198,11 @@ def _open_tiles(members: DataFrame, components: DataFrame, size: int) -> DataFra
         F.transform(F.filter(rests, lambda j: j >= own), lambda j: place("r", own, j, 0)),
         F.transform(F.filter(rests, lambda j: j <= own), lambda j: place("r", j, own, 1)),
     )
-    rows = rows.withColumn("at", F.explode(F.when(F.col("component") == F.col("main"), of_main).otherwise(of_rest)))
+    places = F.when(F.col("component") == F.col("main"), of_main).otherwise(of_rest)
+    if once:
+        own = F.pmod(F.xxhash64("bucket", "node"), F.col("mains") + F.col("rests") - 1).cast("int")
+        places = F.array(*[place("o", own, own, side) for side in (0, 1)])
+    rows = rows.withColumn("at", F.explode(places))
     return rows.select("bucket", "at.*", "node", "component")
 
 
@@ -204,7 +211,7 @@ def set_links(docs: DataFrame, nodes: DataFrame, shingle: int, percent: int) ->
     similar enough. ``docs`` (doc_id, text) holds each node's text under the key ``low``."""
     spark = docs.sparkSession
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * ROWS + 1, ROWS)) for i in range(BANDS)])
-    buckets = nodes.select("node", F.explode(bands).alias("bucket"))
+    buckets = nodes.select("node", F.posexplode(bands).alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = cut_lineage(spark, buckets.join(shared, "bucket"), "buckets")
     compared = members.select("node").distinct().join(nodes, "node")
@@ -216,17 +223,21 @@ def set_links(docs: DataFrame, nodes: DataFrame, shingle: int, percent: int) ->
     stars = stars.groupBy("node").agg(F.max(F.struct("n", "first")).alias("best")).select(F.col("best.first").alias("a"), F.col("node").alias("b"))
     links = cut_lineage(spark, confirmed(stars, sets, percent), "links")
 
-    def compare(members: DataFrame, size: int, data: DataFrame, how: Callable) -> DataFrame:
-        tiles = _open_tiles(members, components, size).join(data, "node").repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "side")
+    def compare(members: DataFrame, components: DataFrame, size: int, data: DataFrame, how: Callable, once: bool = False) -> DataFrame:
+        tiles = _open_tiles(members, components, size, once).join(data, "node").repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "side")
         return cut_lineage(spark, tiles.mapInPandas(how(percent), "a binary, b binary"), "links")
 
-    # what is still apart: signatures tell which members may belong together, and only there the
-    # full sets are compared
+    # what is still apart: signatures tell which components may belong together, and only there the
+    # full sets are compared. A few bands first make one family of most of a large group, so that
+    # the other bands need not find the same links again
     components = cut_lineage(spark, connected_components(links), "components")
     signed = nodes.select("node", "n_shingles", "signature")
-    families = connected_components(compare(members.select("bucket", "node"), TILE, signed, _likely_links))
-    families = cut_lineage(spark, families.withColumnRenamed("component", "bucket"), "families")
-    return links.unionByName(compare(families, TILE // 4, signed.join(sets, "node"), _sure_links))
+    families, likely = components, links
+    for some, once in ((members.where(F.col("band") < FIRST_BANDS), True), (members, False)):
+        likely = likely.unionByName(compare(some.select("bucket", "node"), families, TILE, signed, _likely_links, once))
+        families = cut_lineage(spark, connected_components(likely), "families")
+    families = families.withColumnRenamed("component", "bucket")
+    return links.unionByName(compare(families, components, TILE // 4, signed.join(sets, "node"), _sure_links))
 
 
 def near_duplicate_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 2, percent: int = 80) -> DataFrame:

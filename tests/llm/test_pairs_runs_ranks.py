@@ -59,6 +59,23 @@ def test_groups_of_similar_sets(spark, monkeypatch, tile):
     assert 10 < sum(c != i for i, (_, c) in want.items()) < 110
 
 
+def test_likely_links_of_a_large_group_are_few(spark, monkeypatch):
+    made, compare = [], minhash.cut_lineage
+
+    def noted(spark, df, purpose):
+        out = compare(spark, df, purpose)
+        made.append((purpose, out.count()))
+        return out
+
+    monkeypatch.setattr(minhash, "cut_lineage", noted)
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(150)]
+    texts = [edited(rng, words, 0.05) for _ in range(150)]  # many pairs of which are just under the limit
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicate_sets(frame(spark, texts)).collect()}
+    assert got == components(texts)
+    assert sum(n for purpose, n in made if purpose == "links") < (minhash.FIRST_BANDS + 3) * len(texts)
+
+
 def test_shingle_sets_of_no_documents_and_of_null_keys(spark):
     assert minhash.near_duplicate_sets(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = spark.createDataFrame([(None, "a b c"), (5, "a b c"), (5, "a b c"), (None, None)], "doc_id long, text string")
