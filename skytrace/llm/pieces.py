@@ -4,12 +4,14 @@ Encoding runs once over a text. For every position it finds the one piece that c
 judged by which pieces may stand side by side, and keeps a pointer back to where that piece
 starts. Only the last few positions, as many as the longest piece has characters, can still
 matter; when the paths back from all of them meet, everything before the meeting point is
-final and its ids are given out."""
+final and its ids are given out. Short words are encoded many at a time in alphabetical order, as
+those that begin alike also share their first positions."""
 
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,26 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: Caches are emptied beyond this many entries, to bound a worker's memory.
 CACHE = 500_000
+#: Characters of texts whose words are looked up together.
+CHUNK = 1 << 20
+#: Longer words are encoded on their own and not remembered.
+SHORT = 64
+
+
+class Piece(dict):
+    """A piece with its ids, and for each piece that was asked about whether it may follow."""
+
+    def __init__(self, model: "PieceModel", text: str):
+        super().__init__()
+        self.model, self.text, self.size = model, text, len(text)
+        own = model.ids.get(text)
+        ids = [model.bytes[b] for b in text.encode("utf-8", "surrogatepass")] if own is None else [own]
+        self.ids = np.array(ids, "<u4").tobytes()
+
+    def __missing__(self, right: str) -> bool:
+        self.model.make_room()
+        found = self[right] = self.model.stay_apart(self.text, right)
+        return found
 
 
 class PieceModel:
@@ -40,14 +62,15 @@ class PieceModel:
             self.texts[i] = chr(b)
             self.byte_of[i] = b
         self.longest = max(map(len, self.ids))
-        #: Lengths of the pieces that end with three characters, longest first, and those of shorter ones.
+        #: Lengths of the pieces that end with three characters, longest first, and 2 for shorter ones.
         self.lengths: dict[str, tuple[int, ...]] = {}
         for size, end in sorted({(len(p), p[-3:]) for p in self.ids if len(p) > 2}):
-            self.lengths[end] = (size, *self.lengths.get(end, (2, 1)))
+            self.lengths[end] = (size, *self.lengths.get(end, (2,)))
         #: If no piece has a space mark after another character, all paths meet before each
         #: run of space marks, and words can be encoded (and remembered) one by one.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.beside: dict[tuple[str, str], bool] = {}
+        self.met: dict[str, Piece] = {}
+        self.n_beside = 0
         self.steps: dict[str, list | None] = {}
         self.words: dict[str, bytes] = {}
 
@@ -67,17 +90,18 @@ class PieceModel:
             steps.append((best, parts[0], parts[-1]))
         return steps
 
-    def _fit(self, left: str, right: str) -> bool:
-        """Whether the merges leave these two pieces side by side."""
-        known = self.beside.get((left, right))
-        if known is None:
-            if len(self.beside) > CACHE:
-                self.beside.clear()
-            known = self.beside[left, right] = self._stay_apart(left, right)
-        return known
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Both sides are merged as they would be alone, the better merge first, as long as no merge
+    def make_room(self) -> None:
+        """Count one more pair of pieces; beyond CACHE pairs all are forgotten."""
+        self.n_beside += 1
+        if self.n_beside > CACHE:
+            for piece in self.met.values():
+                piece.clear()
+            self.n_beside = 1
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether the merges leave these two pieces side by side.
+
+        Both sides are merged as they would be alone, the better merge first, as long as no merge
         over the border between them is better still."""
         for piece in (left, right):
             if piece not in self.steps:
@@ -101,68 +125,99 @@ class PieceModel:
             else:
                 first, j = theirs[j][1], j + 1
 
-    def stream(self, chars: Iterator[str]) -> Iterator[list[str]]:
-        """The pieces of a normalised text, a few at a time, as soon as they are final."""
-        ids, beside, lengths = self.ids, self.beside, self.lengths.get
-        window, last, begin = "", [""], 0  # text not given out; piece that ends at each of its positions
-        for char in chars:
-            window += char
-            end = len(window)
-            for size in lengths(window[-3:], (2, 1)):
-                if size > end:
-                    continue
-                piece, start = window[-size:], end - size
-                if (size == 1 or piece in ids) and (before := last[start]) is not None:
-                    fits = beside.get((before, piece))
-                    if self._fit(before, piece) if fits is None else fits:
-                        last.append(piece)
-                        break
+    def _piece(self, text: str) -> Piece:
+        found = self.met.get(text)
+        if found is None:
+            found = self.met[text] = Piece(self, text)
+        return found
+
+    def _extend(self, text: str, ends: list[Piece | None]) -> None:
+        """``ends`` has the piece that ends at each of the first positions of the text; add those of
+        all others."""
+        ids, met, lengths = self.ids, self.met.get, self.lengths.get
+        for end in range(len(ends), len(text) + 1):
+            for size in lengths(text[end - 3 : end], (2,)) if end > 2 else (2,):
+                if size <= end and (piece := text[end - size : end]) in ids and (before := ends[end - size]) is not None and before[piece]:
+                    ends.append(met(piece) or self._piece(piece))
+                    break
             else:
-                last.append(None)  # no piece ends here
-            begin += 1
-            if begin >= 4 * self.longest:
-                begin = 0
-                alive = {i for i in range(max(0, end - self.longest + 1), end + 1) if last[i] is not None}
-                while len(alive) > 1:
-                    i = max(alive)
-                    alive.remove(i)
-                    alive.add(i - len(last[i]) if i else 0)
-                meet = alive.pop()
-                if meet:
-                    yield self._back(last, meet)
-                    window, last = window[meet:], [last[meet], *last[meet + 1 :]]
-        yield self._back(last, len(window))
+                piece, before = text[end - 1], ends[end - 1]
+                ends.append(self._piece(piece) if before is not None and before[piece] else None)  # None: no piece ends here
+
+    def stream(self, chars: Iterator[str]) -> Iterator[bytes]:
+        """The ids of a normalised text, a few at a time, as soon as they are final."""
+        window, ends = "", [self._piece("")]  # text not given out; piece that ends at each of its positions
+        while some := "".join(islice(chars, 4 * self.longest)):
+            window += some
+            self._extend(window, ends)
+            end = len(window)
+            alive = {i for i in range(max(0, end - self.longest + 1), end + 1) if ends[i] is not None}
+            while len(alive) > 1:
+                i = max(alive)
+                alive.remove(i)
+                alive.add(i - ends[i].size if i else 0)
+            meet = alive.pop()
+            if meet:
+                yield self._back(ends, meet)
+                window, ends = window[meet:], ends[meet:]
+        yield self._back(ends, len(window))
 
     @staticmethod
-    def _back(last: list[str | None], end: int) -> list[str]:
+    def _back(ends: list[Piece | None], end: int) -> bytes:
         out = []
         while end > 0:
-            out.append(last[end])
-            end -= len(last[end])
-        return out[::-1]
-
-    def _ids(self, text: str) -> bytes:
-        out: list[int] = []
-        for some in self.stream(iter(text)):
-            for piece in some:
-                i = self.ids.get(piece)
-                out.extend((self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")) if i is None else (i,))
-        return np.array(out, "<u4").tobytes()
+            piece = ends[end]
+            out.append(piece.ids)
+            end -= piece.size
+        return b"".join(out[::-1])
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a text; null and empty texts have none."""
-        marked = self.library.normalize(text or "")
-        if not self.by_word:
-            return np.frombuffer(self._ids(marked), "<u4")
-        words = re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", marked)
-        try:
-            return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
-        except KeyError:
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words. In alphabetical order each goes on from where it departs from
+        the one before."""
+        before, ends = "", [self._piece("")]
+        for word in sorted(words):
+            if len(word) > SHORT:
+                self.words[word] = b"".join(self.stream(iter(word)))
+                continue
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                same += 1
+            del ends[same + 1 :]
+            self._extend(word, ends)
+            self.words[word] = self._back(ends, len(word))
+            before = word
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text; null and empty texts have none."""
+        texts = iter(texts)
+        while True:
+            held, size = [], 0
+            for text in texts:
+                marked = self.library.normalize(text or "")
+                held.append(re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", marked) if self.by_word else marked)
+                size += len(marked)
+                if size >= CHUNK:
+                    break
+            if not held:
+                return
+            if not self.by_word:
+                yield from (np.frombuffer(b"".join(self.stream(iter(x))), "<u4") for x in held)
+                continue
             if len(self.words) > CACHE:
                 self.words.clear()
-            new = {w: self._ids(w) for w in {*words} if w not in self.words}
-            self.words.update((w, ids) for w, ids in new.items() if len(w) <= 64)
-            return np.frombuffer(b"".join(self.words[w] if w in self.words else new[w] for w in words), "<u4")
+            new = set().union(*held).difference(self.words)
+            self._learn(new)
+            found = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in held]
+            for word in new:
+                if len(word) > SHORT:
+                    del self.words[word]
+            yield from found
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Token ids of one text."""
+        return next(self.encode_all([text]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that token ids stand for. Runs of byte ids are read as UTF-8."""
@@ -194,7 +249,7 @@ def encode_pieces(model: bytes) -> Callable[[Column | str], Column]:
 
 
 def _encoded(model: bytes, text: pd.Series) -> pd.Series:
-    return pd.Series([piece_model(model).encode(x).astype(np.int32) for x in text])
+    return pd.Series([ids.astype(np.int32) for ids in piece_model(model).encode_all(text)])
 
 
 def decode_pieces(model: bytes) -> Callable[[Column | str], Column]:
@@ -214,8 +269,7 @@ def piece_digest(model: bytes) -> Callable[[Column | str], Column]:
     @F.pandas_udf("n_pieces long, ids_crc32 long, round_trip boolean")
     def digest(text: pd.Series) -> pd.DataFrame:
         own, rows = piece_model(model), []
-        for x in text:
-            ids = own.encode(x)
+        for x, ids in zip(text, own.encode_all(text), strict=True):
             rows.append((len(ids), zlib.crc32(ids.tobytes()), own.decode(ids) == (x or "")))
         return pd.DataFrame(rows, columns=["n_pieces", "ids_crc32", "round_trip"])
 
