@@ -147,13 +147,15 @@ def _required(sizes: np.ndarray, threshold: float) -> np.ndarray:
 
 def _likeliest(threshold: float):
     """Pairs (late, early) of sets that share a prefix word and pass the filters, from postings
-    sorted by (word, tile, size). Sets are named by their first line. Of each late set, the
+    sorted by word and tile. Sets are named by their first line. Of each late set, the
     partner per word whose bits differ least is given, and whether there are ``more``."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["word", "tile"]):
-            doc, number = rows["doc_id"].to_numpy(), rows["line"].to_numpy()
-            group, size = run_numbers(rows, ["word", "tile"]), rows["size"].to_numpy("int64")
+            group = run_numbers(rows, ["word", "tile"])
+            by_size = np.argsort(group << 32 | rows["size"].to_numpy("int64"))
+            rows, group = rows.iloc[by_size], group[by_size]
+            doc, number, size = rows["doc_id"].to_numpy(), rows["line"].to_numpy(), rows["size"].to_numpy("int64")
             left, bits_apart = size - rows["place"].to_numpy("int64"), _apart(rows)
             order = np.lexsort((number, doc))
             rank = np.empty(len(rows), np.int64)
@@ -256,7 +258,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
     lines = cut_lineage(spark, texts.mapInArrow(sets, "words long, doc_id long, line int, size int, low_bits long, high_bits long, prefix array<int>"), "lines")
     # equal word sets are one from here on, known by their first line
     first = cut_lineage(spark, lines.groupBy("words").agg(F.min(F.struct("doc_id", "line", "size", "low_bits", "high_bits", "prefix")).alias("first")).select("words", "first.*"), "line-sets")
-    postings = first.select("size", "low_bits", "high_bits", "doc_id", "line", F.posexplode("prefix").alias("place", "word"))
+
+    def postings_of(sets: DataFrame) -> DataFrame:
+        """A row for each prefix word of each set."""
+        return sets.select(*(c for c in sets.columns if c not in ("words", "prefix")), F.posexplode("prefix").alias("place", "word"))
+
+    postings = postings_of(first)
     late_key, early_key = ["late_doc", "late_line"], ["early_doc", "early_line"]
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -278,7 +285,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
     large = cut_lineage(spark, large, "frequent-words")
     part = F.xxhash64("doc_id", "line")
     tiled = postings.join(large, "word", "left").withColumn("tile", F.coalesce(F.pmod(part, "parts"), F.lit(0))).drop("parts")
-    pairs = tiled.repartition("word", "tile").sortWithinPartitions("word", "tile", "size").mapInPandas(_likeliest(threshold), "late_doc long, late_line int, early_doc long, early_line int, more boolean")
+    word_and_tile = F.shiftleft(F.col("word").cast("long"), 32).bitwiseOR(F.col("tile"))  # one whole number sorts much faster than two columns
+    pairs = tiled.repartition("word", "tile").sortWithinPartitions(word_and_tile).mapInPandas(_likeliest(threshold), "late_doc long, late_line int, early_doc long, early_line int, more boolean")
     pairs = cut_lineage(spark, pairs.groupBy(*late_key, *early_key).agg(F.max("more").alias("more")), "line-pairs")
     late = cut_lineage(spark, alike(pairs).select(*late_key).distinct(), "late-lines")
 
@@ -291,7 +299,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", thr
         size, rest = F.col("size"), F.col("size") - F.col("place")
         least = F.ceil(threshold * size - 1e-9)
         most = F.least(F.floor(size / threshold + 1e-9), F.floor(rest * ((1 + threshold) / threshold) - size + 1e-6))
-        asked = postings.join(still, ["doc_id", "line"]).where(most >= least).withColumn("band", F.explode(F.sequence(band(least), band(most))))
+        asked = postings_of(first.join(still, ["doc_id", "line"])).where(most >= least).withColumn("band", F.explode(F.sequence(band(least), band(most))))
         asked = cut_lineage(spark, asked, "open-postings")
         early = postings.withColumn("band", band(size)).join(asked.select("word", "band").distinct(), ["word", "band"], "left_semi")
         # only frequent words can fill several tiles: each part of the open postings meets each part of the others

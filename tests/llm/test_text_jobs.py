@@ -207,6 +207,21 @@ def test_lines_of_a_frequent_word_meet_in_tiles(spark, monkeypatch):
     assert 0 < most.value < 30
 
 
+def test_lines_are_chosen_before_their_words_are_listed(spark, monkeypatch):
+    cut, plans = line_dedup.cut_lineage, []
+
+    def watched(spark, rows, purpose):
+        if purpose == "open-postings":
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return cut(spark, rows, purpose)
+
+    monkeypatch.setattr(line_dedup, "cut_lineage", watched)
+    monkeypatch.setattr(line_dedup, "TILE", 2)
+    docs = spark.createDataFrame([(i, f"rare{i // 3} common{i % 3}") for i in range(12)], "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).count() == 0
+    assert plans and all(plan.index("posexplode") < plan.index("Join") for plan in plans)  # the plan's last step comes first
+
+
 def test_packing_holds_every_token_once(docs, none, texts):
     spec = tokenizer_json("word_bpe_49k.json")
     library = Tokenizer.from_str(spec)
